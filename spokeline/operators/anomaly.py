@@ -25,12 +25,14 @@ def rule_zero_movement(above: int = ZERO_MOVEMENT_ABOVE_SEC) -> Column:
     return (F.col("distance_km") == 0) & (F.col("duration_sec") > above)
 
 
-DEFAULT_RULES = (rule_ultra_short(), rule_speed(), rule_zero_movement())
+def default_rules() -> tuple[Column, ...]:
+    return (rule_ultra_short(), rule_speed(), rule_zero_movement())
 
 
-def apply_anomaly_rules(fact: DataFrame, rules: tuple[Column, ...] = DEFAULT_RULES,
+def apply_anomaly_rules(fact: DataFrame, rules: tuple[Column, ...] | None = None,
                         flag_col: str = "is_flagged") -> DataFrame:
     """Set the flag where any rule holds; never clear it. One projection for all rules."""
+    rules = default_rules() if rules is None else rules
     hit = None
     for r in rules:
         hit = truthy(r) if hit is None else hit | truthy(r)
