@@ -31,7 +31,8 @@ class RawTables:
         return f"{self.root.rstrip('/')}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
-        base = self.spark.read.parquet(self.path(name))
+        # Raw tables are plain folders of files, appended over time; read every file.
+        base = self.spark.read.option("recursiveFileLookup", "true").parquet(self.path(name))
         for part in self.extra.get(name, []):
             base = base.unionByName(self.spark.read.schema(base.schema).parquet(part))
         return base
@@ -48,7 +49,7 @@ class RawTables:
         fs = p.getFileSystem(self.spark._jsc.hadoopConfiguration())
         reader = self.spark.readStream.schema(schema)
         if fs.getFileStatus(p).isDirectory():
-            return reader.parquet(path)
+            return reader.option("recursiveFileLookup", "true").parquet(path)
         return reader.option("pathGlobFilter", p.getName()).parquet(str(p.getParent().toString()))
 
     def raw(self, feed: str, until=None, before=None) -> DataFrame:

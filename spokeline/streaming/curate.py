@@ -7,8 +7,8 @@ for each new load t, in order:
 2. diff that snapshot against the previous one (the change feed),
 3. merge the changes into the fact (known rentals take only price and duration) and
    apply the anomaly flags in the same projection,
-4. write the new fact, the validated snapshot, the changes and an audit row, then
-   commit the load in the commit log.
+4. write the validated snapshot and the new fact, then commit the load with its audit
+   row (rows merged, quality failures, runtime) in the commit log.
 
 Progress lives in two places: the stream checkpoint (which raw files were read) and the
 commit log (which loads were merged). A replayed micro-batch finds its loads committed
@@ -21,7 +21,7 @@ from __future__ import annotations
 import datetime as dt
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from spokeline.operators import validate as v
@@ -63,6 +63,7 @@ class RentalCuration:
         return self.spark.read.parquet(*paths) if paths else None
 
     def process_load(self, load_time, version: int) -> None:
+        """Validate at the load, diff, merge and flag, write; three Spark jobs per load."""
         started = time.monotonic()
         prev = version - 1 if version > 1 else None
         layer = v.validate_all(self.raw.stations(until=load_time), self.raw.bikes(until=load_time),
@@ -76,20 +77,22 @@ class RentalCuration:
         else:
             changes = rental_changes(self.store.read_version("rentals_valid", prev), snapshot)
             fact = self.store.read_version("rentals_final", prev)
-        changes = self.store.write_version("rentals_changes", changes, version)
+        # Batch metrics are observed while the merge runs, not computed by a second pass.
+        metrics = Observation(f"curation_{version}")
+        changes = changes.observe(
+            metrics, F.count(F.lit(1)).alias("rows_merged"),
+            F.count_if(F.col("dq_status") == F.lit("INVALID")).alias("dq_failures"))
         self.store.write_version("rentals_final", apply_rental_changes(fact, changes, load_time)
                                  .select(*FACT_COLUMNS), version)
-        stats = changes.agg(F.count(F.lit(1)).alias("rows_merged"),
-                            F.count_if(F.col("dq_status") == F.lit("INVALID")).alias("dq_failures"))
+        stats = metrics.get
         runtime = int((time.monotonic() - started) * 1000)
-        audit = stats.select(F.lit(load_time).cast("timestamp").alias("batch_load_time"),
-                             F.col("rows_merged").cast("bigint"), F.col("dq_failures").cast("bigint"),
-                             F.lit(runtime).cast("bigint").alias("runtime_ms"))
-        self.store.write_version("audit_batches", audit, version)
-        # The commit row goes last: a load counts as merged only once this folder exists.
-        marker = self.spark.createDataFrame([(version,)], "version long").select(
-            "version", F.lit(load_time).cast("timestamp").alias("load_time"))
-        self.store.write_version("commits", marker, version)
+        # The commit row, written last, doubles as the batch's audit record: a load counts
+        # as merged only once this folder exists.
+        commit = self.spark.createDataFrame(
+            [(version, load_time, int(stats.get("rows_merged", 0)), int(stats.get("dq_failures", 0)),
+              runtime)],
+            "version long, batch_load_time timestamp, rows_merged long, dq_failures long, runtime_ms long")
+        self.store.write_version("commits", commit, version)
 
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Merge every load of the micro-batch newer than the last committed one."""
@@ -99,7 +102,7 @@ class RentalCuration:
         done = self.committed_load_times()
         last_time = None
         if done is not None:
-            last_time = as_utc(done.agg(F.max("load_time")).first()[0])
+            last_time = as_utc(done.agg(F.max("batch_load_time")).first()[0])
         version = self.last_version()
         for t in loads:
             if last_time is not None and t <= last_time:
@@ -115,7 +118,7 @@ class RentalCuration:
         return self.store.read_version("rentals_final", n)
 
     def audit(self) -> DataFrame:
-        paths = [self.store.version_path("audit_batches", n) for n in self.committed_loads()]
+        paths = [self.store.version_path("commits", n) for n in self.committed_loads()]
         if not paths:
             return self.spark.createDataFrame(
                 [], "batch_load_time timestamp, rows_merged bigint, dq_failures bigint, runtime_ms bigint")
