@@ -196,3 +196,102 @@ def test_anomaly_score_holds_out_and_ranks(spark, data_root):
     held = joined[joined.rental_id.str[-1].isin(["0", "1"]) & joined.is_flagged.isin(["True", "False"])]
     assert _auc(held.score, (held.is_flagged == "True").astype(int)) >= 0.8
     assert abs(auc - _auc(held.score, (held.is_flagged == "True").astype(int))) < 1e-6
+
+
+def test_late_arrivals_match_pandas(spark, tables_dir):
+    raw = RawTables(spark, tables_dir)
+    df = v.type_rentals(raw.rentals()).select("_load_timestamp", "start_time").toPandas()
+    loads = sorted(df._load_timestamp.unique())
+    prev = {t: (loads[i - 1] if i else None) for i, t in enumerate(loads)}
+    got = {r.load_time.astimezone(UTC): (r.rows, r.late_rows, r.max_late_days)
+           for r in reports.late_rental_arrivals(spark, tables_dir).collect()}
+    # Load times come back as UTC wall-clock values; zone-less starts are read as UTC too.
+    for t, g in df.groupby("_load_timestamp"):
+        p = prev[t]
+        starts = pd.to_datetime(g.start_time)
+        late = (starts.notna() & (starts < p)) if p is not None else starts.isna() & False
+        days = ((t - starts[late]).dt.total_seconds() // 86400).astype("Int64")
+        exp = (len(g), int(late.sum()), None if not late.any() else int(days.max()))
+        assert got[pd.Timestamp(t).tz_localize("UTC").to_pydatetime()] == exp
+
+
+def test_device_reuse_and_catalog_match_pandas(spark, tables_dir):
+    rentals = validated(spark, tables_dir, keep_extras=True).rentals.toPandas()
+    dev = rentals.dropna(subset=["device_info", "user_id"])
+    accounts = dev.groupby("device_info").user_id.nunique()
+    shared = accounts[accounts >= 3]
+    exp = {(r.rental_id, r.device_info, int(shared[r.device_info])) for r in dev.itertuples()
+           if r.device_info in shared.index}
+    got = {(r.rental_id, r.device_info, r.accounts) for r in risk.rule_device_reuse(spark, tables_dir).collect()}
+    assert got == exp
+
+    hits = {}
+    order = [("REPEATED_SHORT", risk.rule_repeated_short_trips, "HIGH"),
+             ("GPS_MISMATCH", risk.rule_gps_mismatch, "HIGH"),
+             ("UNREALISTIC_SPEED", None, "MED"),
+             ("ZERO_BATTERY_START", risk.rule_zero_battery_start, "MED"),
+             ("DEVICE_REUSE", risk.rule_device_reuse, "MED"),
+             ("OUTSIDE_GEOFENCE", risk.rule_outside_geofence, "LOW")]
+    for name, job, sev in order:
+        ids = (set(rentals[rentals.speed_kmh > 80].rental_id) if job is None
+               else {r.rental_id for r in job(spark, tables_dir).collect()})
+        for i in ids:
+            hits.setdefault(i, []).append((name, sev))
+    rank = {"HIGH": 3, "MED": 2, "LOW": 1}
+    exp = {i: ([n for n, _ in h], len(h), max((s for _, s in h), key=rank.get)) for i, h in hits.items()}
+    got = {r.rental_id: (list(r.rules), r.rule_count, r.top_severity)
+           for r in risk.rental_risk_catalog(spark, tables_dir).collect()}
+    assert got == exp
+
+
+def test_history_lookup_matches_pandas(spark, tables_dir):
+    from spokeline.plans.curated import rentals_final
+    hist = history.users_history_scd2(spark, tables_dir).toPandas()
+    fact = rentals_final(spark, tables_dir).select("rental_id", "user_id", "start_time").toPandas()
+    by_user = {u: g for u, g in hist.groupby("user_id")}
+    got = {r.rental_id: (r.email_at_start, r.city_at_start)
+           for r in history.rentals_with_user_history(spark, tables_dir).collect()}
+    assert len(got) == len(fact)
+    for r in fact.itertuples():
+        exp = (None, None)
+        if r.start_time is not None and not pd.isna(r.start_time) and r.user_id in by_user:
+            day = pd.Timestamp(r.start_time).date()
+            g = by_user[r.user_id]
+            m = g[(g.start_date <= day) & (g.end_date.isna() | (g.end_date > day))]
+            assert len(m) <= 1
+            if len(m):
+                exp = (m.email.iloc[0], m.city.iloc[0])
+        exp = tuple(None if (x is None or (isinstance(x, float) and math.isnan(x))) else x for x in exp)
+        assert got[r.rental_id] == exp
+
+
+def test_applied_changes_match_pandas(spark, tables_dir):
+    from spokeline.plans.curated import FACT_COLUMNS, rentals_after_changes
+    cut = "2026-12-01 02:00:00"
+    old = validated(spark, tables_dir, before=cut).rentals.toPandas().set_index("rental_id")
+    new = validated(spark, tables_dir).rentals.toPandas().set_index("rental_id")
+    old = old[old.index.notna()]
+    new = new[new.index.notna()]
+    ignore = {"validated_at", "_load_timestamp"}
+    cols = [c for c in new.columns if c not in ignore]
+
+    def same(a, b):
+        return all((pd.isna(a[c]) and pd.isna(b[c])) or a[c] == b[c] for c in cols)
+
+    got = {r.rental_id: r for r in rentals_after_changes(spark, tables_dir, cut=cut).collect()}
+    assert set(got) == set(old.index) | set(new.index)
+    for k, g in got.items():
+        if k in old.index and k in new.index and not same(old.loc[k], new.loc[k]):
+            src, keep = new.loc[k], old.loc[k]
+            assert (g.price, g.duration_sec) == (None if pd.isna(src.price) else src.price,
+                                                 None if pd.isna(src.duration_sec) else src.duration_sec)
+            assert g.distance_km == (None if pd.isna(keep.distance_km) else keep.distance_km)
+        elif k in old.index:
+            keep = old.loc[k]
+            assert g.price == (None if pd.isna(keep.price) else keep.price)
+        else:
+            assert g.ingestion_ts is not None and g.price == (None if pd.isna(new.loc[k].price) else new.loc[k].price)
+        flag = ((g.duration_sec is not None and g.duration_sec < 60) or (g.speed_kmh is not None and g.speed_kmh > 80)
+                or (g.distance_km == 0 and g.duration_sec is not None and g.duration_sec > 300))
+        assert g.is_flagged == flag
+    assert list(next(iter(got.values())).asDict()) == FACT_COLUMNS
