@@ -51,8 +51,9 @@ RENTAL_EXTRAS = ["plan_type", "device_info", "is_flagged"]
 DEFAULT_AS_OF = "2027-01-10 00:00:00"
 
 
-def validate_stations(raw: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
-    typed = raw.select(
+def type_stations(raw: DataFrame) -> DataFrame:
+    """Parsed station fields plus lineage, before deduplication."""
+    return raw.select(
         "station_id",
         F.trim("station_name").alias("station_name"),
         F.round(parse.to_double(F.col("latitude")), 6).alias("latitude"),
@@ -64,7 +65,10 @@ def validate_stations(raw: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
         clean.standardize(F.col("status"), clean.STATION_STATUS, "UNKNOWN").alias("status"),
         "_load_timestamp", "_metadata_filename", "_metadata_file_row_number",
     ).withColumn("capacity", F.when(F.col("capacity") >= 0, F.col("capacity")))
-    latest = keep_latest(typed, "station_id", lineage_order(F.col("install_date")))
+
+
+def label_stations(latest: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Quality labels on the newest record per station."""
     labelled = apply_dq_rules(latest, [
         ("MISSING_ID", F.col("station_id").isNull()),
         ("MISSING_NAME", F.col("station_name").isNull()),
@@ -74,10 +78,15 @@ def validate_stations(raw: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     return labelled.withColumn("validated_at", instant_lit(as_of)).select(STATION_COLUMNS)
 
 
-def validate_bikes(raw: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+def validate_stations(raw: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return label_stations(latest_records("stations", type_stations(raw)), as_of)
+
+
+def type_bikes(raw: DataFrame) -> DataFrame:
+    """Parsed bike fields plus lineage, before deduplication."""
     odometer = parse.to_double(F.col("odometer_km"))
     battery = parse.to_double(F.col("battery_level"))
-    typed = raw.select(
+    return raw.select(
         "bike_id",
         clean.standardize(F.col("bike_type"), clean.BIKE_TYPE, "UNKNOWN", trim=True).alias("bike_type"),
         clean.standardize(F.col("status"), clean.BIKE_STATUS, "UNKNOWN").alias("status"),
@@ -88,7 +97,10 @@ def validate_bikes(raw: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
         "firmware_version",
         "_load_timestamp", "_metadata_filename", "_metadata_file_row_number",
     )
-    latest = keep_latest(typed, "bike_id", lineage_order(F.col("last_service_date")))
+
+
+def label_bikes(latest: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Quality labels and maintenance flags on the newest record per bike."""
     ebike = F.col("bike_type") == F.lit("EBIKE")
     labelled = apply_dq_rules(latest, [
         ("MISSING_ID", F.col("bike_id").isNull()),
@@ -108,8 +120,13 @@ def validate_bikes(raw: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     }).select(BIKE_COLUMNS)
 
 
-def validate_users(raw: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
-    typed = raw.select(
+def validate_bikes(raw: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return label_bikes(latest_records("bikes", type_bikes(raw)), as_of)
+
+
+def type_users(raw: DataFrame) -> DataFrame:
+    """Parsed and cleaned rider fields plus lineage, before deduplication."""
+    return raw.select(
         "user_id",
         F.trim("customer_name").alias("customer_name"),
         parse.to_date(F.col("dob")).alias("dob"),
@@ -123,7 +140,10 @@ def validate_users(raw: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
         "corporate_id",
         "_load_timestamp", "_metadata_filename", "_metadata_file_row_number",
     )
-    latest = keep_latest(typed, "user_id", lineage_order(F.col("registration_date")))
+
+
+def label_users(latest: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Age, quality labels and flags on the newest record per rider (age depends on as_of)."""
     with_age = latest.withColumn(
         "age", (F.year(date_lit(as_of)) - F.year("dob")).cast("int"))
     labelled = apply_dq_rules(with_age, [
@@ -142,6 +162,10 @@ def validate_users(raw: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     }).select(USER_COLUMNS)
 
 
+def validate_users(raw: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return label_users(latest_records("users", type_users(raw)), as_of)
+
+
 def type_rentals(raw: DataFrame) -> DataFrame:
     """Parse rental fields; keep the raw extras alongside for rules that need them."""
     return raw.select(
@@ -159,7 +183,29 @@ def type_rentals(raw: DataFrame) -> DataFrame:
 
 def dedup_rentals(raw: DataFrame) -> DataFrame:
     """Typed rentals, one row per rental_id: the latest load, then file, then row."""
-    return keep_latest(type_rentals(raw), "rental_id", lineage_order())
+    return latest_records("rentals", type_rentals(raw))
+
+
+# Per feed: key and the record date that orders records before the lineage tie-break.
+FEED_ORDER = {
+    "stations": ("station_id", "install_date"),
+    "bikes": ("bike_id", "last_service_date"),
+    "users": ("user_id", "registration_date"),
+    "rentals": ("rental_id", None),
+}
+TYPERS = {"stations": type_stations, "bikes": type_bikes, "users": type_users,
+          "rentals": type_rentals}
+
+
+def latest_records(feed: str, typed: DataFrame) -> DataFrame:
+    """The newest typed record per key of a feed.
+
+    The order is total up to exact copies, so the newest record of a union is the newest
+    of the newest records of its parts: state kept this way can absorb each load's
+    records without reading earlier loads again.
+    """
+    key, date_col = FEED_ORDER[feed]
+    return keep_latest(typed, key, lineage_order(None if date_col is None else F.col(date_col)))
 
 
 def require_parents(rentals: DataFrame, users: DataFrame, bikes: DataFrame,

@@ -52,10 +52,11 @@ class RawTables:
             return reader.option("recursiveFileLookup", "true").parquet(path)
         return reader.option("pathGlobFilter", p.getName()).parquet(str(p.getParent().toString()))
 
-    def raw(self, feed: str, until=None, before=None) -> DataFrame:
-        """Raw rows of a feed, cut at `until` (inclusive) or `before` (exclusive)."""
+    def raw(self, feed: str, until=None, before=None, after=None) -> DataFrame:
+        """Raw rows of a feed, cut at `until` (inclusive) or `before` (exclusive), and
+        from `after` (exclusive) on."""
         df = self.table(f"raw_{feed}")
-        return cut_loads(df, until=until, before=before)
+        return cut_loads(df, until=until, before=before, after=after)
 
     def stations(self, **cut) -> DataFrame:
         return self.raw("stations", **cut)
@@ -76,9 +77,11 @@ class RawTables:
         return self.table("role_grants")
 
 
-def cut_loads(df: DataFrame, until=None, before=None) -> DataFrame:
+def cut_loads(df: DataFrame, until=None, before=None, after=None) -> DataFrame:
     if until is not None:
         df = df.filter(F.col("_load_timestamp") <= instant_lit(until))
     if before is not None:
         df = df.filter(F.col("_load_timestamp") < instant_lit(before))
+    if after is not None:
+        df = df.filter(F.col("_load_timestamp") > instant_lit(after))
     return df

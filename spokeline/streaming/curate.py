@@ -3,23 +3,28 @@
 The raw rentals table is read as a stream. Each micro-batch names the loads it carries;
 for each new load t, in order:
 
-1. validate the four raw tables cut at t (as of t),
-2. diff that snapshot against the previous one (the change feed),
-3. merge the changes into the fact (known rentals take only price and duration) and
-   apply the anomaly flags in the same projection,
-4. write the validated snapshot and the new fact, then commit the load with its audit
-   row (rows merged, quality failures, runtime) in the commit log.
-
-Progress lives in two places: the stream checkpoint (which raw files were read) and the
-commit log (which loads were merged). A replayed micro-batch finds its loads committed
-and changes nothing; a crash between writes and commit redoes that load from the last
-committed state.
+1. fold the load's raw records (and only those) into each feed's keyed state, the newest
+   typed record per key; this equals deduplicating the whole history up to t, because
+   the newest record of a union is the newest of the parts' newest records;
+2. label the parents as of t and validate rentals against them (the snapshot V_t);
+3. diff V_t against the previous snapshot (the change feed), merge the changes into
+   the fact (known rentals take only price and duration) and apply the anomaly flags in
+   the same projection;
+4. commit the load with its audit row (rows merged, quality failures, runtime).
+
+Raw history is never read again: each load reads its own raw rows plus the compact
+state. Progress lives in two places: the stream checkpoint (which raw files were read)
+and the commit log (which loads were merged). A replayed micro-batch finds its loads
+committed and changes nothing; a crash before the commit redoes that load from the last
+committed state, and folders it already wrote are reused as they are (same inputs,
+same content).
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import time
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +38,7 @@ from spokeline.sources.raw import RawTables
 from spokeline.sources.store import TableStore
 
 UTC = dt.timezone.utc
+FEEDS = ["stations", "bikes", "users", "rentals"]
 AUDIT_COLUMNS = ["batch_load_time", "rows_merged", "dq_failures", "runtime_ms"]
 
 
@@ -62,29 +68,51 @@ class RentalCuration:
         paths = [self.store.version_path("commits", n) for n in self.committed_loads()]
         return self.spark.read.parquet(*paths) if paths else None
 
-    def process_load(self, load_time, version: int) -> None:
-        """Validate at the load, diff, merge and flag, write; three Spark jobs per load."""
+    def fold_feed(self, feed: str, load_time, previous_time, version: int) -> DataFrame:
+        rows = v.TYPERS[feed](self.raw.raw(feed, until=load_time, after=previous_time))
+        if version > 1:
+            rows = rows.unionByName(self.store.read_version(f"latest_{feed}", version - 1))
+        return self.store.write_version(f"latest_{feed}", v.latest_records(feed, rows), version)
+
+    def fold_load(self, load_time, previous_time, version: int) -> dict[str, DataFrame]:
+        """Each feed's newest typed record per key after folding in the load's rows.
+
+        The four folds are independent Spark jobs, submitted together so the cluster
+        runs them side by side.
+        """
+        with ThreadPoolExecutor(max_workers=len(FEEDS)) as pool:
+            futures = {feed: pool.submit(self.fold_feed, feed, load_time, previous_time, version)
+                       for feed in FEEDS}
+            return {feed: f.result() for feed, f in futures.items()}
+
+    def process_load(self, load_time, version: int, previous_time=None) -> None:
         started = time.monotonic()
-        prev = version - 1 if version > 1 else None
-        layer = v.validate_all(self.raw.stations(until=load_time), self.raw.bikes(until=load_time),
-                               self.raw.users(until=load_time), self.raw.rentals(until=load_time),
-                               as_of=load_time)
-        snapshot = self.store.write_version("rentals_valid", layer.rentals, version)
-        if prev is None:
+        latest = self.fold_load(load_time, previous_time, version)
+        stations = v.label_stations(latest["stations"], load_time)
+        bikes = v.label_bikes(latest["bikes"], load_time)
+        users = v.label_users(latest["users"], load_time)
+        rentals = v.label_rentals(v.require_parents(latest["rentals"], users, bikes, stations), load_time)
+        snapshot = self.store.write_version("rentals_valid", rentals, version)
+        if version == 1:
             changes = (snapshot.filter(F.col("rental_id").isNotNull())
                        .withColumn("change_type", F.lit("INSERT")))
             fact = None
         else:
-            changes = rental_changes(self.store.read_version("rentals_valid", prev), snapshot)
-            fact = self.store.read_version("rentals_final", prev)
-        # Batch metrics are observed while the merge runs, not computed by a second pass.
-        metrics = Observation(f"curation_{version}")
-        changes = changes.observe(
-            metrics, F.count(F.lit(1)).alias("rows_merged"),
-            F.count_if(F.col("dq_status") == F.lit("INVALID")).alias("dq_failures"))
-        self.store.write_version("rentals_final", apply_rental_changes(fact, changes, load_time)
-                                 .select(*FACT_COLUMNS), version)
-        stats = metrics.get
+            changes = rental_changes(self.store.read_version("rentals_valid", version - 1), snapshot)
+            fact = self.store.read_version("rentals_final", version - 1)
+        counts = [F.count(F.lit(1)).alias("rows_merged"),
+                  F.count_if(F.col("dq_status") == F.lit("INVALID")).alias("dq_failures")]
+        fact_path = self.store.version_path("rentals_final", version)
+        if self.store.committed(fact_path):
+            # Written before a crash: reuse it and count the changes directly.
+            stats = changes.agg(*counts).first().asDict()
+        else:
+            # Batch metrics are observed while the merge runs, not computed by a second pass.
+            metrics = Observation(f"curation_{version}")
+            observed = changes.observe(metrics, *counts)
+            self.store.write_version("rentals_final", apply_rental_changes(fact, observed, load_time)
+                                     .select(*FACT_COLUMNS), version)
+            stats = metrics.get
         runtime = int((time.monotonic() - started) * 1000)
         # The commit row, written last, doubles as the batch's audit record: a load counts
         # as merged only once this folder exists.
@@ -108,7 +136,7 @@ class RentalCuration:
             if last_time is not None and t <= last_time:
                 continue
             version += 1
-            self.process_load(t, version)
+            self.process_load(t, version, last_time)
             last_time = t
 
     def fact(self) -> DataFrame:

@@ -54,3 +54,21 @@ def test_restart_and_replay_match_one_run(spark, data_root):
     assert len(audit) == 4 and audit[0]["rows_merged"] == second.store.read_version("rentals_final", 1).count()
     keys = second.fact().groupBy("rental_id").count().filter("count > 1").count()
     assert keys == 0
+
+
+def test_folded_state_equals_full_validation_at_each_load(spark, data_root):
+    import datetime as dt
+
+    from spokeline.operators import validate as v
+
+    tables_dir = f"{data_root}/odd"
+    curation = _run(spark, tables_dir, tempfile.mkdtemp(prefix="spokeline-work-"))
+    commits = sorted((r.version, r.batch_load_time) for r in curation.committed_load_times().collect())
+    assert len(commits) == 18
+    raw = RawTables(spark, tables_dir)
+    for version, t in commits[:3] + commits[-2:]:
+        t = t.astimezone(dt.timezone.utc)
+        full = v.validate_all(raw.stations(until=t), raw.bikes(until=t), raw.users(until=t),
+                              raw.rentals(until=t), as_of=t).rentals
+        snap = curation.store.read_version("rentals_valid", version)
+        assert snap.exceptAll(full).count() == 0 and full.exceptAll(snap).count() == 0
