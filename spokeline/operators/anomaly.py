@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokeline.functions.parse import truthy
+from spokeline.operators.merge import update_where
 
 # Thresholds of the curated layer's anomaly pass.
 ULTRA_SHORT_BELOW_SEC = 60
@@ -36,4 +37,5 @@ def apply_anomaly_rules(fact: DataFrame, rules: tuple[Column, ...] | None = None
     hit = None
     for r in rules:
         hit = truthy(r) if hit is None else hit | truthy(r)
-    return fact.withColumn(flag_col, F.coalesce(F.col(flag_col), F.lit(False)) | hit)
+    fact = fact.withColumn(flag_col, F.coalesce(F.col(flag_col), F.lit(False)))
+    return update_where(fact, hit, {flag_col: F.lit(True)})

@@ -55,3 +55,9 @@ def upsert(target: DataFrame | None, source: DataFrame, key: str, columns: Seque
             expr = F.when(in_t, F.col(c)).otherwise(inserted(c, from_source))
         out.append(expr.alias(c))
     return j.select(*out)
+
+
+def update_where(df: DataFrame, cond: Column, values: Mapping[str, Column]) -> DataFrame:
+    """UPDATE ... SET col = value WHERE cond, as one projection (a NULL condition updates
+    nothing)."""
+    return df.withColumns({c: F.when(cond, v).otherwise(F.col(c)) for c, v in values.items()})

@@ -72,3 +72,44 @@ def test_folded_state_equals_full_validation_at_each_load(spark, data_root):
                               raw.rentals(until=t), as_of=t).rentals
         snap = curation.store.read_version("rentals_valid", version)
         assert snap.exceptAll(full).count() == 0 and full.exceptAll(snap).count() == 0
+
+
+def test_file_ingest_stream_loads_each_file_once(spark, tmp_path, data_root):
+    """Landed files streamed from a folder: a restart adds only new files."""
+    import shutil
+
+    from spokeline.streaming.ingest import start_file_ingest
+
+    tables = tmp_path / "tables"
+    tables.mkdir()
+    shutil.copy(f"{data_root}/sf0.001/raw_stations.parquet", tables / "raw_stations.parquet")
+    landing = tmp_path / "landing"
+    header = "station_id,station_name,latitude,longitude,capacity,neighborhood,city_zone,install_date,status"
+    # Made-up station files for the test.
+    files = {"stations/a.csv": [header, "S1,One,45.1,12.1,10,Hill,A,2020-01-01,active", "bad,line"],
+             "stations/b.csv": [header, "S2,Two,45.2,12.2,12,Hill,B,2020-01-01,active"]}
+
+    def land(name):
+        path = landing / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text("\n".join(files[name]) + "\n")
+
+    def run():
+        query, ingest = start_file_ingest(RawTables(spark, str(tables)), str(landing), str(tmp_path / "state"),
+                                          feed="stations")
+        query.awaitTermination()
+        assert query.exception() is None
+        return ingest
+
+    land("stations/a.csv")
+    first = run()
+    land("stations/b.csv")
+    second = run()
+    base = spark.read.parquet(str(tables / "raw_stations.parquet")).count()
+    rows = second.table()
+    assert rows.count() == base + 2
+    added = {(r.station_id, r._metadata_filename, r._metadata_file_row_number)
+             for r in rows.filter(F.col("station_id").isin("S1", "S2")).collect()}
+    assert added == {("S1", "stations/a.csv", 1), ("S2", "stations/b.csv", 1)}
+    assert second.store.read_appended("quarantine").count() == 1
+    assert first is not None
