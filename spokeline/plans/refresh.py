@@ -34,8 +34,7 @@ def refresh(spark: SparkSession, tables_dir: str, store: TableStore, as_of=AS_OF
     """Run every layer once for `as_of`; returns the audit log."""
     run = to_instant(as_of).strftime("%Y%m%dT%H%M%S")
     version = max([0, *store.versions("rentals_final")]) + 1
-    raw = raw_with_appends(raw_tables(spark, tables_dir), store)
-    backfill(raw, store, f"refresh-{run}")
+    backfill(raw_tables(spark, tables_dir), store, f"refresh-{run}")
     raw = raw_with_appends(raw_tables(spark, tables_dir), store)
 
     stations = store.write_version("stations_valid", v.validate_stations(raw.stations(), as_of), version)

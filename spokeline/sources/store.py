@@ -47,13 +47,15 @@ class TableStore:
             df.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
-    def parts(self, table: str, prefix: str = "batch=") -> list[str]:
+    def parts(self, table: str, prefix: str = "batch=", exclude: str | None = None) -> list[str]:
+        """Committed batch folders of `table`, leaving out batch `exclude` if given."""
         base = self.table_dir(table)
+        skip = None if exclude is None else f"batch={exclude}"
         return [f"{base}/{name}" for name in self._children(base)
-                if name.startswith(prefix) and self.committed(f"{base}/{name}")]
+                if name.startswith(prefix) and name != skip and self.committed(f"{base}/{name}")]
 
-    def read_appended(self, table: str, schema=None) -> DataFrame | None:
-        paths = self.parts(table)
+    def read_appended(self, table: str, schema=None, exclude: str | None = None) -> DataFrame | None:
+        paths = self.parts(table, exclude=exclude)
         if not paths:
             return None
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)

@@ -17,6 +17,7 @@ off.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from spokeline.schemas import FEED_TABLES, LANDING_SCHEMA, raw_schema
 from spokeline.sources import landing as L
@@ -33,19 +34,25 @@ class FeedIngest:
         self.table_name = FEED_TABLES[feed]
         self.files_base = None if files_root is None else qualified(raw.spark, files_root) + "/"
 
-    def current_raw(self) -> DataFrame:
+    def current_raw(self, exclude: str | None = None) -> DataFrame:
         base = self.raw.table(self.table_name)
-        appended = self.store.read_appended(self.table_name, raw_schema(self.feed))
+        appended = self.store.read_appended(self.table_name, raw_schema(self.feed), exclude=exclude)
         return base if appended is None else base.unionByName(appended)
 
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Append the batch's rows, quarantine and load log; the log, written last, marks
+        the batch done. The load is computed without this batch's own earlier output,
+        so a retry after a crash part-way gives the same rows, and each append skips a
+        folder already committed."""
         name = f"stream-{batch_id:010d}"
-        if self.store.committed(f"{self.store.table_dir(self.table_name)}/batch={name}"):
+        if self.store.committed(f"{self.store.table_dir('load_log')}/batch={name}"):
             return
         lines = batch if self.files_base is None else number_lines(batch, self.files_base)
-        load = L.load_csv_feed(lines, self.current_raw(), self.feed)
-        self.store.append("quarantine", load.quarantine, name)
+        load = L.load_csv_feed(lines, self.current_raw(exclude=name), self.feed,
+                               self.store.read_appended("load_log", exclude=name))
         self.store.append(self.table_name, load.rows, name)
+        self.store.append("quarantine", load.quarantine, name)
+        self.store.append("load_log", load.report.filter(F.col("status") == F.lit("LOADED")), name)
 
     def table(self) -> DataFrame:
         return self.current_raw()
