@@ -1,8 +1,8 @@
 """Nightly end-to-end refresh.
 
-Load landed files into the raw tables, rebuild the validated tables, merge the curated
-fact and flag anomalies, rebuild the dimensions and the rider history, publish the KPI
-views and append audit rows. Every table is written once as a new snapshot in the
+Load landed files into the raw tables, rebuild the validated tables, append their change
+feeds and the quality exceptions, merge the curated fact and flag anomalies, upsert the
+dimensions, rebuild the rider history, publish the KPI views and append audit rows. Every table is written once as a new snapshot in the
 store, and later steps read those snapshots rather than recomputing them.
 """
 
@@ -14,13 +14,15 @@ from pyspark.sql import functions as F
 from spokeline.functions.timeutil import to_instant
 from spokeline.operators import validate as v
 from spokeline.operators.audit import audit_count
+from spokeline.operators.changes import table_changes
 from spokeline.operators.dimensions import (bike_dimension_rows, station_dimension_rows,
                                             upsert_dimension)
 from spokeline.plans import kpi
-from spokeline.plans.curated import upsert_rentals
+from spokeline.plans.curated import RENTAL_CHANGE_IGNORE, upsert_rentals
 from spokeline.plans.history import user_history
 from spokeline.plans.ingest import backfill, raw_with_appends
 from spokeline.plans.layers import AS_OF, raw_tables
+from spokeline.plans.reports import quality_exceptions
 from spokeline.session import new_work_dir
 from spokeline.sources.store import TableStore
 
@@ -43,6 +45,19 @@ def refresh(spark: SparkSession, tables_dir: str, store: TableStore, as_of=AS_OF
     rentals = store.write_version(
         "rentals_valid", v.validate_rentals(raw.rentals(), users, bikes, stations, as_of), version)
 
+    # Change feeds for downstream readers: each validated table against its previous
+    # snapshot (everything is an insert on the first run).
+    batch = f"refresh-{run}"
+    for name, key, ignore in [("stations_valid", "station_id", ["validated_at"]),
+                              ("bikes_valid", "bike_id", ["validated_at"]),
+                              ("users_valid", "user_id", ["validated_at"]),
+                              ("rentals_valid", "rental_id", RENTAL_CHANGE_IGNORE)]:
+        new = store.read_version(name, version)
+        old = store.read_version(name, version - 1) if version > 1 else new.limit(0)
+        store.append(f"{name}_changes", table_changes(old, new, key, ignore), batch)
+    store.append("dq_exceptions", quality_exceptions(
+        raw.rentals(), v.Validated(stations, bikes, users, rentals)), batch)
+
     fact = store.write_version(
         "rentals_final", upsert_rentals(_latest(store, "rentals_final"), rentals, as_of), version)
     store.write_version("dim_bikes", upsert_dimension(

@@ -45,3 +45,16 @@ def test_backfill_retried_batch_gives_the_same_rows(spark, data_root):
     assert first == again
     store = TableStore(spark, root)
     assert store.parts("raw_rentals") == [f"{root}/raw_rentals/batch=b1"]
+
+
+def test_refresh_publishes_change_feeds_and_exceptions(spark, data_root):
+    tables = f"{data_root}/sf0.001"
+    root = tempfile.mkdtemp(prefix="spokeline-refresh-")
+    full_refresh(spark, tables, store_root=root)
+    store = TableStore(spark, root)
+    first = store.read_appended("rentals_valid_changes")
+    assert first.count() == store.read_version("rentals_valid", 1).count()
+    full_refresh(spark, tables, as_of="2027-01-11 00:00:00", store_root=root)
+    # Same raw rows a day later: nothing changed but the run time.
+    assert store.read_appended("rentals_valid_changes").count() == first.count()
+    assert store.read_appended("dq_exceptions").count() > 0
