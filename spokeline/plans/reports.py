@@ -224,6 +224,55 @@ def late_arrivals(raw_rentals: DataFrame) -> DataFrame:
     )
 
 
+def hourly_demand(fact: DataFrame) -> DataFrame:
+    """Departures and arrivals per station, weekday (1 = Sunday) and hour of day."""
+    f = valid_only(fact)
+    dep = (f.filter(F.col("start_station_id").isNotNull() & F.col("start_time").isNotNull())
+           .select(F.col("start_station_id").alias("station_id"),
+                   F.dayofweek("start_time").alias("weekday"), F.hour("start_time").alias("hour"),
+                   F.lit(1).alias("d"), F.lit(0).alias("a")))
+    arr = (f.filter(F.col("end_station_id").isNotNull() & F.col("end_time").isNotNull())
+           .select(F.col("end_station_id").alias("station_id"),
+                   F.dayofweek("end_time").alias("weekday"), F.hour("end_time").alias("hour"),
+                   F.lit(0).alias("d"), F.lit(1).alias("a")))
+    return (dep.unionByName(arr).groupBy("station_id", "weekday", "hour")
+            .agg(F.sum("d").cast("bigint").alias("departures"),
+                 F.sum("a").cast("bigint").alias("arrivals")))
+
+
+def bike_utilization(fact: DataFrame) -> DataFrame:
+    """Per bike and start day over VALID fact rows: trips, minutes ridden, kilometres."""
+    return (valid_only(fact).filter(F.col("start_time").isNotNull())
+            .groupBy("bike_id", F.to_date("start_time").alias("day"))
+            .agg(F.count(F.lit(1)).alias("trips"),
+                 F.round(F.sum(F.when(F.col("duration_sec") > 0, F.col("duration_sec"))) / 60.0, 2)
+                 .alias("ride_minutes"),
+                 F.round(F.sum(F.when(F.col("distance_km") >= 0, F.col("distance_km").cast("decimal(38,6)"))), 3)
+                 .cast("double").alias("distance_km")))
+
+
+def cohort_retention(fact: DataFrame, users_valid: DataFrame) -> DataFrame:
+    """Valid riders by registration month, and how many rode in each later month.
+
+    Rides reduce to distinct (rider, month) pairs before the rider join, so the join
+    sees at most one row per rider and month.
+    """
+    riders = (valid_only(users_valid).filter(F.col("registration_date").isNotNull())
+              .select("user_id", F.trunc("registration_date", "month").alias("cohort_month")))
+    sizes = riders.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    active = (fact.filter(F.col("start_time").isNotNull())
+              .select("user_id", F.trunc(F.to_date("start_time"), "month").alias("activity_month"))
+              .distinct())
+    per = (active.join(riders, "user_id")
+           .filter(F.col("activity_month") >= F.col("cohort_month"))
+           .groupBy("cohort_month", "activity_month").agg(F.count(F.lit(1)).alias("active_riders")))
+    return (per.join(sizes, "cohort_month")
+            .select("cohort_month", "activity_month",
+                    F.months_between("activity_month", "cohort_month").cast("int").alias("months_since"),
+                    "cohort_size", "active_riders",
+                    pct(F.col("active_riders"), F.col("cohort_size")).alias("retention_pct")))
+
+
 # Jobs over the tables in a folder.
 
 def _fact_and_layer(spark, tables_dir, as_of):
@@ -309,3 +358,21 @@ def duplicate_resend_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_rental_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per load, how many raw rentals arrived after an earlier load could have carried them."""
     return late_arrivals(raw_tables(spark, tables_dir).rentals())
+
+
+def station_hourly_demand(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    """Departures and arrivals per station by weekday and hour, to schedule rebalancing."""
+    fact, _ = _fact_and_layer(spark, tables_dir, as_of)
+    return hourly_demand(fact)
+
+
+def bike_utilization_daily(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    """Trips, minutes ridden and kilometres per bike and day, for fleet sizing."""
+    fact, _ = _fact_and_layer(spark, tables_dir, as_of)
+    return bike_utilization(fact)
+
+
+def rider_cohort_retention(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    """Riders by registration-month cohort and the share riding in each later month."""
+    fact, layer = _fact_and_layer(spark, tables_dir, as_of)
+    return cohort_retention(fact, layer.users)
