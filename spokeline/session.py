@@ -45,3 +45,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/spokeline/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def stable_work_dir(spark: SparkSession, purpose: str, source: str) -> str:
+    """A folder under the shared checkpoint root fixed for (purpose, source).
+
+    Long-running jobs such as streams keep their checkpoint and state here, so a later
+    run over the same source resumes instead of starting again.
+    """
+    import hashlib
+
+    digest = hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    return f"{checkpoint_root(spark)}/spokeline/{purpose}-{digest}"

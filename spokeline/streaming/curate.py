@@ -33,12 +33,15 @@ from spokeline.operators import validate as v
 from spokeline.plans.curated import FACT_COLUMNS, apply_rental_changes, rental_changes
 from spokeline.plans.layers import raw_tables
 from spokeline.schemas import raw_schema
-from spokeline.session import new_work_dir
+from spokeline.session import stable_work_dir
 from spokeline.sources.raw import RawTables
 from spokeline.sources.store import TableStore
 
 UTC = dt.timezone.utc
 FEEDS = ["stations", "bikes", "users", "rentals"]
+# Layout of the stream's state; bump it when a change makes existing state unreadable,
+# so the default work folder starts fresh instead of resuming incompatible state.
+STATE_FORMAT = "curate-stream-v2"
 AUDIT_COLUMNS = ["batch_load_time", "rows_merged", "dq_failures", "runtime_ms"]
 
 
@@ -174,8 +177,12 @@ def start_curation_stream(raw: RawTables, work_root: str, available_now: bool =
 
 
 def run_curation(spark: SparkSession, tables_dir: str, work_root: str | None = None) -> RentalCuration:
-    """Run the curation stream over everything available now and wait for it."""
-    work_root = work_root or new_work_dir(spark, "curate-stream")
+    """Run the curation stream over everything available now and wait for it.
+
+    By default the stream's checkpoint and state live in a folder fixed for the table
+    folder, so a later run merges only loads that arrived since.
+    """
+    work_root = work_root or stable_work_dir(spark, STATE_FORMAT, tables_dir)
     query, curation = start_curation_stream(raw_tables(spark, tables_dir), work_root)
     query.awaitTermination()
     if query.exception() is not None:
