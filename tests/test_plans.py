@@ -1,4 +1,4 @@
-"""Physical plans: no Python evaluation, filters reach the scan, one-row cross joins only."""
+"""Physical plans: no Python evaluation, filters reach the scan, no cross joins."""
 
 import pytest
 
@@ -28,6 +28,8 @@ def test_scans_read_only_needed_columns(spark, data_root):
     assert "firmware_version" not in text.split("ReadSchema")[1].split("\n")[0]
 
 
-def test_cross_joins_only_combine_one_row_aggregates(spark, data_root):
-    text = plan_text(kpi.kpi_active_rider_engagement(spark, f"{data_root}/sf0.001"))
-    assert "CartesianProduct" not in text
+@pytest.mark.parametrize("job", [kpi.kpi_active_rider_engagement, kpi.kpi_channel_share,
+                                 risk.active_riders_approx, kpi.kpi_engagement_trend])
+def test_no_cross_or_nested_loop_joins(spark, data_root, job):
+    text = plan_text(job(spark, f"{data_root}/sf0.001"))
+    assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
