@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -55,7 +56,5 @@ def stable_work_dir(spark: SparkSession, purpose: str, source: str) -> str:
     Long-running jobs such as streams keep their checkpoint and state here, so a later
     run over the same source resumes instead of starting again.
     """
-    import hashlib
-
     digest = hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:16]
     return f"{checkpoint_root(spark)}/spokeline/{purpose}-{digest}"
