@@ -11,7 +11,7 @@ from spokeline.operators.audit import audit_count
 from spokeline.operators.changes import table_changes
 from spokeline.operators.dimensions import (bike_dimension_rows, station_dimension_rows,
                                             upsert_dimension)
-from spokeline.operators.merge import upsert
+from spokeline.operators.merge import upsert, upsert_batch
 from spokeline.plans.layers import AS_OF, CUT, validated
 
 FACT_COLUMNS = [
@@ -52,11 +52,17 @@ def rental_changes(old_valid: DataFrame, new_valid: DataFrame) -> DataFrame:
 
 
 def apply_rental_changes(fact: DataFrame | None, changes: DataFrame, as_of=AS_OF,
-                         update=CHANGE_UPDATE) -> DataFrame:
-    """Merge a change batch: known rentals take only `update` columns; new ones are inserted."""
-    merged = upsert(fact, changes.drop("change_type").withColumn("ingestion_ts", instant_lit(as_of)),
-                    "rental_id", FACT_COLUMNS, update=update,
-                    insert_values={"ingestion_ts": instant_lit(as_of), "is_flagged": F.lit(False)})
+                         update=CHANGE_UPDATE, written_batch: bool = False) -> DataFrame:
+    """Merge a change batch: known rentals take only `update` columns; new ones are inserted.
+
+    With `written_batch`, the changes are a materialised batch whose size was checked to
+    fit a broadcast, and the merge filters the fact by their keys instead of shuffling it
+    (see `upsert_batch`); otherwise one full outer join on the key.
+    """
+    merge = upsert_batch if written_batch else upsert
+    merged = merge(fact, changes.drop("change_type").withColumn("ingestion_ts", instant_lit(as_of)),
+                   "rental_id", FACT_COLUMNS, update=update,
+                   insert_values={"ingestion_ts": instant_lit(as_of), "is_flagged": F.lit(False)})
     return apply_anomaly_rules(merged)
 
 

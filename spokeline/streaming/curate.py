@@ -7,9 +7,9 @@ for each new load t, in order:
    typed record per key; this equals deduplicating the whole history up to t, because
    the newest record of a union is the newest of the parts' newest records;
 2. label the parents as of t and validate rentals against them (the snapshot V_t);
-3. diff V_t against the previous snapshot (the change feed), merge the changes into
-   the fact (known rentals take only price and duration) and apply the anomaly flags in
-   the same projection;
+3. diff V_t against the previous snapshot and write that change batch, then merge it
+   into the fact (known rentals take only price and duration; the fact is filtered by
+   the batch's keys, not shuffled) and apply the anomaly flags in the same projection;
 4. commit the load with its audit row (rows merged, quality failures, runtime).
 
 Raw history is never read again: each load reads its own raw rows plus the compact
@@ -41,7 +41,10 @@ UTC = dt.timezone.utc
 FEEDS = ["stations", "bikes", "users", "rentals"]
 # Layout of the stream's state; bump it when a change makes existing state unreadable,
 # so the default work folder starts fresh instead of resuming incompatible state.
-STATE_FORMAT = "curate-stream-v2"
+STATE_FORMAT = "curate-stream-v3"
+# Change batches up to this many rows have their keys broadcast when merged (about
+# 1M short string keys, well under typical broadcast limits).
+BROADCAST_BATCH_ROWS = 1_000_000
 AUDIT_COLUMNS = ["batch_load_time", "rows_merged", "dq_failures", "runtime_ms"]
 
 
@@ -55,10 +58,11 @@ def as_utc(value: dt.datetime | None) -> dt.datetime | None:
 class RentalCuration:
     """State and per-load step of the incremental curation."""
 
-    def __init__(self, raw: RawTables, store: TableStore):
+    def __init__(self, raw: RawTables, store: TableStore, broadcast_batch_rows: int = BROADCAST_BATCH_ROWS):
         self.raw = raw
         self.store = store
         self.spark = raw.spark
+        self.broadcast_batch_rows = broadcast_batch_rows
 
     def committed_loads(self) -> list[int]:
         return self.store.versions("commits")
@@ -105,17 +109,22 @@ class RentalCuration:
             fact = self.store.read_version("rentals_final", version - 1)
         counts = [F.count(F.lit(1)).alias("rows_merged"),
                   F.count_if(F.col("dq_status") == F.lit("INVALID")).alias("dq_failures")]
-        fact_path = self.store.version_path("rentals_final", version)
-        if self.store.committed(fact_path):
-            # Written before a crash: reuse it and count the changes directly.
+        changes_path = self.store.version_path("rentals_changes", version)
+        if self.store.committed(changes_path):
+            # Written before a crash: reuse it and count it directly.
+            changes = self.store.read_version("rentals_changes", version)
             stats = changes.agg(*counts).first().asDict()
         else:
-            # Batch metrics are observed while the merge runs, not computed by a second pass.
+            # Batch metrics are observed while the change batch is written, not counted
+            # by a second pass.
             metrics = Observation(f"curation_{version}")
-            observed = changes.observe(metrics, *counts)
-            self.store.write_version("rentals_final", apply_rental_changes(fact, observed, load_time)
-                                     .select(*FACT_COLUMNS), version)
+            changes = self.store.write_version("rentals_changes", changes.observe(metrics, *counts), version)
             stats = metrics.get
+        # A batch counted small enough to broadcast its keys is merged by filtering the
+        # fact on them; a larger one by a single shuffle join.
+        small = int(stats.get("rows_merged", 0)) <= self.broadcast_batch_rows
+        self.store.write_version("rentals_final", apply_rental_changes(
+            fact, changes, load_time, written_batch=small).select(*FACT_COLUMNS), version)
         runtime = int((time.monotonic() - started) * 1000)
         # The commit row, written last, doubles as the batch's audit record: a load counts
         # as merged only once this folder exists.
@@ -164,11 +173,11 @@ class RentalCuration:
 
 
 def start_curation_stream(raw: RawTables, work_root: str, available_now: bool = True,
-                          every: str = "5 minutes"):
+                          every: str = "5 minutes", broadcast_batch_rows: int = BROADCAST_BATCH_ROWS):
     """Start the streaming query; returns (query, curation)."""
     spark = raw.spark
     store = TableStore(spark, work_root)
-    curation = RentalCuration(raw, store)
+    curation = RentalCuration(raw, store, broadcast_batch_rows)
     source = raw.stream("raw_rentals", raw_schema("rentals")).select("_load_timestamp")
     writer = source.writeStream.foreachBatch(curation.on_batch).option(
         "checkpointLocation", f"{work_root}/_stream_checkpoint")

@@ -16,8 +16,8 @@ def _copy_tables(spark, src, dst, loads):
     return rentals.filter(F.col("_load_timestamp").isin(*loads))
 
 
-def _run(spark, tables_dir, work):
-    query, curation = start_curation_stream(RawTables(spark, tables_dir), work)
+def _run(spark, tables_dir, work, **options):
+    query, curation = start_curation_stream(RawTables(spark, tables_dir), work, **options)
     query.awaitTermination()
     assert query.exception() is None
     return curation
@@ -48,7 +48,8 @@ def test_restart_and_replay_match_one_run(spark, data_root):
     second.on_batch(RawTables(spark, split).table("raw_rentals"), 0)
     assert second.last_version() == 4
 
-    one_run = _run(spark, whole, tempfile.mkdtemp(prefix="spokeline-work-"))
+    # The one-run side merges every batch by a shuffle join instead of broadcast keys.
+    one_run = _run(spark, whole, tempfile.mkdtemp(prefix="spokeline-work-"), broadcast_batch_rows=0)
     assert _rows(second.fact()) == _rows(one_run.fact())
     audit = second.audit().orderBy("batch_load_time").collect()
     assert len(audit) == 4 and audit[0]["rows_merged"] == second.store.read_version("rentals_final", 1).count()
