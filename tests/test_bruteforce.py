@@ -295,3 +295,39 @@ def test_applied_changes_match_pandas(spark, tables_dir):
                 or (g.distance_km == 0 and g.duration_sec is not None and g.duration_sec > 300))
         assert g.is_flagged == flag
     assert list(next(iter(got.values())).asDict()) == FACT_COLUMNS
+
+
+def test_curation_stream_matches_a_per_load_replay(spark, data_root):
+    from spokeline.plans.curated import FACT_COLUMNS
+    from spokeline.streaming.curate import run_curation
+    import tempfile
+
+    tables_dir = f"{data_root}/odd"
+    raw = RawTables(spark, tables_dir)
+    ignore = {"validated_at", "_load_timestamp"}
+    prev, fact = {}, {}
+    for t in _loads(raw, "raw_rentals"):
+        now = {}
+        for r in validated(spark, tables_dir, as_of=t, until=t).rentals.collect():
+            if r.rental_id is not None:
+                now[r.rental_id] = {k: x for k, x in r.asDict().items() if k not in ignore}
+        for k, row in now.items():
+            if prev.get(k) == row:
+                continue
+            if k in fact:
+                fact[k].update(price=row["price"], duration_sec=row["duration_sec"])
+            else:
+                fact[k] = {c: row.get(c) for c in FACT_COLUMNS}
+                fact[k].update(ingestion_ts=t, is_flagged=False)
+        for f in fact.values():
+            d, s, km = f["duration_sec"], f["speed_kmh"], f["distance_km"]
+            if (d is not None and d < 60) or (s is not None and s > 80) or (km == 0 and d is not None and d > 300):
+                f["is_flagged"] = True
+        prev = now
+    got = {r.rental_id: r.asDict() for r in run_curation(
+        spark, tables_dir, tempfile.mkdtemp(prefix="spokeline-replay-")).fact().collect()}
+    assert set(got) == set(fact)
+    for k, exp in fact.items():
+        g = dict(got[k])
+        g["ingestion_ts"] = g["ingestion_ts"].astimezone(UTC)
+        assert g == exp, k
