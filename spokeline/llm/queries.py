@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokeline.llm import bpe, chat, quality, search, toxicity
+from spokeline.llm import bpe, chat, packing, quality, search, simhash, toxicity
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -33,6 +33,12 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
 
 
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each piece of every document lies in training sequences of 4096 tokens."""
+    model = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text(encoding="utf-8")
+    return packing.packed_documents(_table(spark, tables_dir, "documents"), model, end_id=2)
+
+
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five nearest neighbours of every fiftieth vector, by integer inner product."""
     vectors = _table(spark, tables_dir, "embeddings").select(
@@ -65,3 +71,9 @@ def formatted_conversations(turns: DataFrame) -> DataFrame:
                        learnt.alias("learnt"), F.char_length("formatted").cast("long").alias("formatted_chars"))
             .select("conv_id", "n_turns", "turns_sha256", F.char_length("learnt").cast("long").alias("loss_chars"),
                     F.sha2(F.col("learnt").cast("binary"), 256).alias("loss_sha256"), "formatted_chars"))
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprint of every document and the group of near-duplicates that it belongs to."""
+    found = simhash.near_duplicates(_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
