@@ -12,6 +12,7 @@ points to, which Spark works out for all pieces at once.
 from __future__ import annotations
 
 import os
+import re
 from collections import Counter
 from functools import lru_cache
 
@@ -23,8 +24,17 @@ from pyspark.sql import functions as F
 from spokeline.llm.storage import stored
 
 
+#: Words of ASCII and Latin-1 letters, and the parts that the tokenizer encodes one by one, once in lower case.
+PLAIN = re.compile("[!-~À-ÖØ-öø-ÿ]+")
+PARTS = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ]+")
+REMEMBERED = 250_000
+
+
 class WordIds:
-    """Token ids of whitespace-free words, remembered within a Python process."""
+    """Token ids of whitespace-free words, remembered within a Python process.
+
+    A plain word is put together from its parts, which are far fewer than the words.
+    """
 
     def __init__(self, model: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
@@ -32,18 +42,32 @@ class WordIds:
 
         self.tokenizer = Tokenizer.from_str(model)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[bytes, bytes] = {}
+        # How the model writes the bytes of each letter.
+        self.letters = {ord(c): "".join(p for p, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(c))
+                        for c in map(chr, range(0xDF, 0x100)) if PLAIN.fullmatch(c)}
+        self.words: dict[bytes, bytes] = {}
+        self.parts: dict[str, bytes] = {}
+
+    def part(self, text: str) -> bytes:
+        ids = self.parts.get(text)
+        if ids is None:
+            coded = self.tokenizer.model.tokenize(text.translate(self.letters))
+            ids = self.parts[text] = np.array([t.id for t in coded], "<u4").tobytes()
+        return ids
+
+    def word(self, text: str) -> bytes:
+        if PLAIN.fullmatch(text):
+            return b"".join(map(self.part, PARTS.findall(text.lower())))
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        if len(self.known) > 600_000:
-            self.known.clear()
+        for known in (self.words, self.parts):
+            if len(known) > REMEMBERED:
+                known.clear()
         words = [t.encode("utf-8", "replace").split() for t in texts]
-        new = list(set().union(*words) - self.known.keys())
-        for i in range(0, len(new), 20_000):
-            part = new[i:i + 20_000]
-            coded = self.tokenizer.encode_batch([w.decode() for w in part], add_special_tokens=False)
-            self.known.update((w, np.array(c.ids, "<u4").tobytes()) for w, c in zip(part, coded))
-        return [b"".join(map(self.known.__getitem__, own)) for own in words]
+        for word in set().union(*words) - self.words.keys():
+            self.words[word] = self.word(word.decode())
+        return [b"".join(map(self.words.__getitem__, own)) for own in words]
 
 
 @lru_cache(maxsize=2)

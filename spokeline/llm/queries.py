@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokeline.llm import bpe, chat, packing, quality, search, simhash, toxicity
+from spokeline.llm import bpe, chat, packing, passages, pii, pitman_yor, quality, search, simhash, toxicity
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -77,3 +77,25 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint of every document and the group of near-duplicates that it belongs to."""
     found = simhash.near_duplicates(_table(spark, tables_dir, "documents"))
     return found.select("doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probability of every document under a model that never saw every seventh."""
+    held_out = F.coalesce(_fold(7) == 2, F.lit(False))
+    scored = pitman_yor.score_texts(_table(spark, tables_dir, "documents").select("doc_id", "text"), ~held_out)
+    return scored.withColumn("held_out", held_out)
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: counts per kind and all spans."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = docs.select("doc_id", pii.personal_spans(F.col("text"), pii.learn_contexts(docs)).alias("found"))
+    of = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    base = pii.written(F.filter("found", lambda s: s["kind"] != pii.OTHER))
+    return found.select("doc_id", *[of(k) for k in pii.KINDS], F.sha2(base.cast("binary"), 256).alias("base_sha256"),
+                        pii.written(F.col("found")).alias("spans"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of 50 words or more that an earlier document has too."""
+    return passages.repeated_passages(_table(spark, tables_dir, "documents"))
