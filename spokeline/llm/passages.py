@@ -33,7 +33,7 @@ ODD = np.uint64(0x9E3779B97F4A7C15)
 
 def shingles(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all runs of five words (lower case), text after text, and how many each has."""
-    words = [t.encode("utf-8", "replace").lower().split() for t in texts]
+    words = [t.lower().encode("utf-8", "replace").split() for t in texts]
     sizes = np.fromiter(map(len, words), np.int64, len(words))
     codes, distinct = pd.factorize(np.fromiter(chain.from_iterable(words), object, int(sizes.sum())))
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, distinct), np.uint64, len(distinct))[codes]
