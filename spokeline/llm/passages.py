@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from spokeline.llm.storage import stored
 
-SHINGLE, HASHES, AGREE = 5, 5, 2
+SHINGLE, HASHES, AGREE = 5, 4, 2
 BLOCK_CHARS = 8_000_000
 WINDOWS = "value long, doc_id long, centre int, left int, right int"
 ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -54,21 +54,26 @@ def compact_windows(hashes: np.ndarray, counts: np.ndarray, least: int) -> tuple
     The smallest hash of a stretch is its centre, and the stretches beside it are next; all
     stretches of one depth of the trees are searched together.
     """
-    # The place takes the low bits, so that the minimum tells where it is.
-    bits = np.uint64(max(1, int(len(hashes)).bit_length()))
-    order = np.append((hashes >> bits << bits) | np.arange(len(hashes), dtype=np.uint64), np.uint64(0))
-    right = np.cumsum(counts) - 1
-    left = right - counts + 1
-    found = []
+    # The low bits tell where the minimum is: the place in the text with its bits reversed, so
+    # that equal hashes, as of a repeated line, split a stretch near its middle.
+    bits = int(counts.max(initial=1)).bit_length()
+    reverse = np.zeros(1, np.int64)
+    for _ in range(bits):
+        reverse = np.concatenate([2 * reverse, 2 * reverse + 1])
+    start = np.cumsum(counts) - counts
+    low = reverse[np.arange(len(hashes)) - np.repeat(start, counts)].astype(np.uint64)
+    order = np.append((hashes >> np.uint64(bits) << np.uint64(bits)) | low, np.uint64(0))
+    left, right, found = start, start + counts - 1, []
     while True:
         long = right - left + 1 >= least
-        left, right = left[long], right[long]
+        left, right, start = left[long], right[long], start[long]
         if not len(left):
             break
         lowest = np.minimum.reduceat(order, np.stack([left, right + 1], 1).ravel())[::2]
-        centre = (lowest & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
+        centre = start + reverse[(lowest & np.uint64(2**bits - 1)).astype(np.int64)]
         found.append((left, centre, right))
         left, right = np.stack([left, centre + 1], 1).ravel(), np.stack([centre - 1, right], 1).ravel()
+        start = np.repeat(start, 2)
     return tuple(np.concatenate(c) for c in zip(*found)) if found else (np.zeros(0, np.int64),) * 3
 
 
@@ -123,11 +128,15 @@ def repeated_passages(docs: DataFrame, words: int = 50, similarity: float = 0.8)
     least = words - SHINGLE + 1
     texts = docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull()).select(F.col("doc_id").cast("long"), "text")
     windows = stored(texts.mapInPandas(_windows(least), WINDOWS), "passage-windows")
-    firsts = (windows.groupBy("value").agg(F.min(F.struct("doc_id", "centre", "left", "right")).alias("f"), F.max("doc_id").alias("last"))
-              .where("last > f.doc_id").select("value", "f"))
+    # A value may belong to most documents. Each step is written, so that joins can split it.
+    shared = stored(windows.groupBy("value").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"))
+                    .where("last > first_doc_id").select("value", "first_doc_id"), "passage-values")
+    near = stored(windows.join(shared, "value"), "passage-candidates")
+    firsts = stored(near.where("doc_id = first_doc_id").groupBy("value").agg(F.min(F.struct("centre", "left", "right")).alias("f")),
+                    "passage-firsts")
     shift = F.col("centre") - F.col("f.centre")
-    pairs = (windows.join(firsts, "value").where("doc_id > f.doc_id")
-             .select("doc_id", F.col("f.doc_id").alias("first_doc_id"), shift.alias("shift"), "value",
+    pairs = (near.where("doc_id > first_doc_id").join(firsts, "value")
+             .select("doc_id", "first_doc_id", shift.alias("shift"),
                      F.greatest("left", F.col("f.left") + shift).alias("left"), F.least("right", F.col("f.right") + shift).alias("right"))
              .where(F.col("right") - F.col("left") + 1 >= least)
              .groupBy("doc_id", "first_doc_id", "shift")
