@@ -9,10 +9,14 @@ from pyspark.sql import functions as F
 LOCAL_TIMESTAMP_PATTERN = r"\A\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}\z"
 
 
+# Digits with an optional sign, point and exponent; no type suffix as in Java's `12.5d`.
+NUMBER_PATTERN = r"\A\s*[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\s*\z"
+
+
 def to_double(col: Column) -> Column:
-    """Parse a double; unparseable text and NaN give NULL."""
-    x = col.try_cast("double")
-    return F.when(~F.isnan(x), x)
+    """Parse a double; unparseable text, NaN and infinity, spelled or by size, give NULL."""
+    x = F.when(col.rlike(NUMBER_PATTERN), col.try_cast("double"))
+    return F.when(F.abs(x) < F.lit(float("inf")), x)
 
 
 def to_whole(col: Column) -> Column:

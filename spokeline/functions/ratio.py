@@ -21,8 +21,12 @@ def pct(numerator: Column, denominator: Column) -> Column:
 
 
 def money(col: Column) -> Column:
-    """A double amount as an exact decimal, for sums and means without float drift."""
-    return col.cast("decimal(38,6)")
+    """A double amount as an exact decimal, for sums and means without float drift.
+
+    An amount of 10^20 or more is no amount of money and counts as missing, so that one such
+    value neither fails a report nor drowns its sum.
+    """
+    return F.when(F.abs(col) < 1e20, col).cast("decimal(38,6)")
 
 
 def round2(col: Column) -> Column:

@@ -29,8 +29,7 @@ def upsert(target: DataFrame | None, source: DataFrame, key: str, columns: Seque
 
     `source` must hold one row per non-NULL key. With no target (a first load) this is a
     projection of the source and needs no join; otherwise one full outer join on the key,
-    which evaluates the source once. For a small batch already written out, see
-    `upsert_batch`.
+    which evaluates the source once.
     """
     insert_values = dict(insert_values or {})
     if target is None:
@@ -60,33 +59,6 @@ def upsert(target: DataFrame | None, source: DataFrame, key: str, columns: Seque
     return j.select(*out)
 
 
-def upsert_batch(target: DataFrame | None, source: DataFrame, key: str, columns: Sequence[str],
-                 update: Sequence[str], insert_values: Mapping[str, Column] | None = None) -> DataFrame:
-    """The same MERGE as `upsert`, planned for a small batch that is already materialised.
-
-    The target is split by the batch's keys: rows with no counterpart pass through an
-    anti join, the few touched rows are merged, and unmatched batch rows are inserted.
-    The key set is broadcast, so the target is filtered in place instead of shuffled;
-    callers choose this plan only after counting the batch (its keys must fit in a
-    broadcast). The batch is read several times, so pass a written batch, not an
-    expensive lazy plan.
-    """
-    insert_values = dict(insert_values or {})
-    if target is None:
-        return source.select(*_inserted_row(source, columns, insert_values))
-    target = target.select(*columns)
-    keys = F.broadcast(source.select(key))
-    untouched = target.join(keys, key, "left_anti")
-    touched = target.join(keys, key, "left_semi")
-    s_name = {c: f"__s_{c}" for c in source.columns}
-    s = source.select([F.col(c).alias(s_name[c]) for c in source.columns])
-    matched = touched.join(s, touched[key] == s[s_name[key]], "inner").select(
-        *[(F.col(s_name[c]) if c in update and c in s_name else F.col(c)).alias(c) for c in columns])
-    new = source.join(touched.select(key), key, "left_anti")
-    return (untouched.unionByName(matched)
-            .unionByName(new.select(*_inserted_row(new, columns, insert_values))))
-
-
 def update_where(df: DataFrame, cond: Column, values: Mapping[str, Column]) -> DataFrame:
     """UPDATE ... SET col = value WHERE cond, as one projection (a NULL condition updates
     nothing)."""

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 
 def scd2_from_states(states: DataFrame, key: str, tracked: Sequence[str],
-                     step_col: str = "step_date") -> DataFrame:
+                     step_col: str = "step_date", order_col: str | None = None) -> DataFrame:
     """History rows from each key's state at each load where it may have changed.
 
     `states` has one row per (key, load) with the load's date in `step_col` and the key's
-    tracked values as of that load. The first state opens a row; a later state opens a
+    tracked values as of that load. Loads follow each other by `order_col`, which tells apart
+    those of one day, or by date if it is not given. The first state opens a row; a later state opens a
     new row (closing the current one on that date) when, for some tracked column, both
     the current row's value and the new value are non-NULL and differ. A change to or
     from NULL is not a change.
@@ -21,9 +22,9 @@ def scd2_from_states(states: DataFrame, key: str, tracked: Sequence[str],
     The fold runs per key over at most one element per load with Spark's `aggregate`
     higher-order function, so it stays inside the JVM and needs no Python.
     """
-    elem = F.struct(F.col(step_col).alias("d"), *[F.col(c) for c in tracked])
+    elem = F.struct(F.col(order_col or step_col).cast("timestamp").alias("o"), F.col(step_col).alias("d"), *[F.col(c) for c in tracked])
     seq = F.array_sort(F.collect_list(elem))
-    open_type = "array<struct<d:date," + ",".join(f"{c}:string" for c in tracked) + ">>"
+    open_type = "array<struct<o:timestamp,d:date," + ",".join(f"{c}:string" for c in tracked) + ">>"
     init = F.struct(F.array().cast(open_type).alias("opens"))
 
     def step(acc, x):

@@ -11,8 +11,9 @@ from spokeline.operators.audit import audit_count
 from spokeline.operators.changes import table_changes
 from spokeline.operators.dimensions import (bike_dimension_rows, station_dimension_rows,
                                             upsert_dimension)
-from spokeline.operators.merge import upsert, upsert_batch
-from spokeline.plans.layers import AS_OF, CUT, validated
+from spokeline.operators.merge import upsert
+from spokeline.operators.validate import validate_bikes, validate_stations
+from spokeline.plans.layers import AS_OF, CUT, raw_tables, validated
 
 FACT_COLUMNS = [
     "rental_id", "user_id", "bike_id", "start_station_id", "end_station_id", "start_time",
@@ -52,15 +53,9 @@ def rental_changes(old_valid: DataFrame, new_valid: DataFrame) -> DataFrame:
 
 
 def apply_rental_changes(fact: DataFrame | None, changes: DataFrame, as_of=AS_OF,
-                         update=CHANGE_UPDATE, written_batch: bool = False) -> DataFrame:
-    """Merge a change batch: known rentals take only `update` columns; new ones are inserted.
-
-    With `written_batch`, the changes are a materialised batch whose size was checked to
-    fit a broadcast, and the merge filters the fact by their keys instead of shuffling it
-    (see `upsert_batch`); otherwise one full outer join on the key.
-    """
-    merge = upsert_batch if written_batch else upsert
-    merged = merge(fact, changes.drop("change_type").withColumn("ingestion_ts", instant_lit(as_of)),
+                         update=CHANGE_UPDATE) -> DataFrame:
+    """Merge a change batch: known rentals take only `update` columns; new ones are inserted."""
+    merged = upsert(fact, changes.drop("change_type").withColumn("ingestion_ts", instant_lit(as_of)),
                    "rental_id", FACT_COLUMNS, update=update,
                    insert_values={"ingestion_ts": instant_lit(as_of), "is_flagged": F.lit(False)})
     return apply_anomaly_rules(merged)
@@ -83,14 +78,14 @@ def rentals_after_changes(spark: SparkSession, tables_dir: str, cut=CUT,
 def dim_bikes(spark: SparkSession, tables_dir: str, as_of=AS_OF,
               current: DataFrame | None = None) -> DataFrame:
     """Bike dimension upserted from valid bikes (into `current` when given)."""
-    rows = bike_dimension_rows(validated(spark, tables_dir, as_of).bikes)
+    rows = bike_dimension_rows(validate_bikes(raw_tables(spark, tables_dir).bikes(), as_of))
     return upsert_dimension(current, rows, "bike_id")
 
 
 def dim_stations(spark: SparkSession, tables_dir: str, as_of=AS_OF,
                  current: DataFrame | None = None) -> DataFrame:
     """Station dimension upserted from valid stations (into `current` when given)."""
-    rows = station_dimension_rows(validated(spark, tables_dir, as_of).stations)
+    rows = station_dimension_rows(validate_stations(raw_tables(spark, tables_dir).stations(), as_of))
     return upsert_dimension(current, rows, "station_id")
 
 

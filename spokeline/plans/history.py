@@ -37,16 +37,17 @@ def user_states_per_load(raw_users: DataFrame) -> DataFrame:
     running = Window.partitionBy("user_id").orderBy("_load_timestamp").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     return per_load.select(
-        "user_id",
+        "user_id", "_load_timestamp",
         utc_date_of(F.col("_load_timestamp")).alias("step_date"),
         F.max("best").over(running).alias("best"),
-    ).select("user_id", "step_date", F.col("best")["email"].alias("email"),
+    ).select("user_id", "_load_timestamp", "step_date", F.col("best")["email"].alias("email"),
              F.col("best")["city"].alias("city"))
 
 
 def user_history(raw_users: DataFrame) -> DataFrame:
     """Type-2 history of each rider's email and city, one current row per rider."""
-    return scd2_from_states(user_states_per_load(raw_users), "user_id", ["email", "city"]).select(
+    return scd2_from_states(user_states_per_load(raw_users), "user_id", ["email", "city"],
+                            order_col="_load_timestamp").select(
         HISTORY_COLUMNS)
 
 

@@ -8,10 +8,11 @@ store, and later steps read those snapshots rather than recomputing them.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokeline.functions.timeutil import to_instant
 from spokeline.operators import validate as v
 from spokeline.operators.audit import audit_count
 from spokeline.operators.changes import table_changes
@@ -27,44 +28,50 @@ from spokeline.session import new_work_dir
 from spokeline.sources.store import TableStore
 
 
-def _latest(store: TableStore, table: str) -> DataFrame | None:
-    vs = store.versions(table)
-    return store.read_version(table, max(vs)) if vs else None
+RUNS = "refresh_runs"  # one snapshot per finished run, written last
 
 
 def refresh(spark: SparkSession, tables_dir: str, store: TableStore, as_of=AS_OF) -> DataFrame:
-    """Run every layer once for `as_of`; returns the audit log."""
-    run = to_instant(as_of).strftime("%Y%m%dT%H%M%S")
-    version = max([0, *store.versions("rentals_final")]) + 1
-    backfill(raw_tables(spark, tables_dir), store, f"refresh-{run}")
+    """Run every layer once for `as_of`; returns the audit log.
+
+    A run takes the number after the last finished one and replaces whatever an unfinished
+    run left under it. Landed files are loaded under a name of the run's own, so that rows
+    loaded before a failure stay and files that landed since are loaded too.
+    """
+    done = max([0, *store.versions(RUNS)])
+    version, batch = done + 1, f"refresh-{done + 1:010d}"
+    backfill(raw_tables(spark, tables_dir), store, f"{batch}-{uuid.uuid4().hex[:12]}")
     raw = raw_with_appends(raw_tables(spark, tables_dir), store)
 
-    stations = store.write_version("stations_valid", v.validate_stations(raw.stations(), as_of), version)
-    bikes = store.write_version("bikes_valid", v.validate_bikes(raw.bikes(), as_of), version)
-    users = store.write_version("users_valid", v.validate_users(raw.users(), as_of), version)
-    rentals = store.write_version(
-        "rentals_valid", v.validate_rentals(raw.rentals(), users, bikes, stations, as_of), version)
+    def write(table: str, df: DataFrame) -> DataFrame:
+        return store.write_version(table, df, version, replace=True)
+
+    def latest(table: str) -> DataFrame | None:
+        return store.read_version(table, done) if done else None
+
+    stations = write("stations_valid", v.validate_stations(raw.stations(), as_of))
+    bikes = write("bikes_valid", v.validate_bikes(raw.bikes(), as_of))
+    users = write("users_valid", v.validate_users(raw.users(), as_of))
+    rentals = write("rentals_valid", v.validate_rentals(raw.rentals(), users, bikes, stations, as_of))
 
     # Change feeds for downstream readers: each validated table against its previous
     # snapshot (everything is an insert on the first run).
-    batch = f"refresh-{run}"
     for name, key, ignore in [("stations_valid", "station_id", ["validated_at"]),
                               ("bikes_valid", "bike_id", ["validated_at"]),
                               ("users_valid", "user_id", ["validated_at"]),
                               ("rentals_valid", "rental_id", RENTAL_CHANGE_IGNORE)]:
         new = store.read_version(name, version)
-        old = store.read_version(name, version - 1) if version > 1 else new.limit(0)
-        store.append(f"{name}_changes", table_changes(old, new, key, ignore), batch)
+        old = latest(name) if done else new.limit(0)
+        store.append(f"{name}_changes", table_changes(old, new, key, ignore), batch, replace=True)
     store.append("dq_exceptions", quality_exceptions(
-        raw.rentals(), v.Validated(stations, bikes, users, rentals)), batch)
+        raw.rentals(), v.Validated(stations, bikes, users, rentals)), batch, replace=True)
 
-    fact = store.write_version(
-        "rentals_final", upsert_rentals(_latest(store, "rentals_final"), rentals, as_of), version)
-    store.write_version("dim_bikes", upsert_dimension(
-        _latest(store, "dim_bikes"), bike_dimension_rows(bikes), "bike_id"), version)
-    store.write_version("dim_stations", upsert_dimension(
-        _latest(store, "dim_stations"), station_dimension_rows(stations), "station_id"), version)
-    store.write_version("dim_users", user_history(raw.users()), version)
+    fact = write("rentals_final", upsert_rentals(latest("rentals_final"), rentals, as_of))
+    write("dim_bikes", upsert_dimension(
+        latest("dim_bikes"), bike_dimension_rows(bikes), "bike_id"))
+    write("dim_stations", upsert_dimension(
+        latest("dim_stations"), station_dimension_rows(stations), "station_id"))
+    write("dim_users", user_history(raw.users()))
 
     views = {
         "KPI_ANOMALOUS_RENTAL_SCORE": kpi.anomaly_score(rentals),
@@ -74,14 +81,15 @@ def refresh(spark: SparkSession, tables_dir: str, store: TableStore, as_of=AS_OF
         "KPI_AVG_REVENUE_BY_CHANNEL": kpi.revenue_by_channel(fact),
     }
     for name, df in views.items():
-        store.write_version(name.lower(), df, version).createOrReplaceTempView(name)
+        write(name.lower(), df).createOrReplaceTempView(name)
 
     audit = None
     for name, df in [("STATIONS_VALID", stations), ("BIKES_VALID", bikes), ("USERS_VALID", users),
                      ("RENTALS_VALID", rentals), ("RENTALS_FINAL", fact)]:
         row = audit_count(df, name, as_of)
         audit = row if audit is None else audit.unionByName(row)
-    store.append("audit_log", audit, f"refresh-{run}")
+    store.append("audit_log", audit, batch, replace=True)
+    write(RUNS, audit.agg(F.max("load_time").alias("finished_for")))
     return store.read_appended("audit_log").orderBy(F.col("load_time"), F.col("table_name"))
 
 

@@ -32,16 +32,14 @@ def build_session(master: str | None = None, app_name: str = "spokeline",
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (spark.checkpoint.dir).
 
-    Stateful jobs keep snapshots and stream progress under it. It must be set by the
-    deployment; the library never falls back to a machine-local folder.
+    Jobs keep snapshots, intermediate tables and stream progress under it. Where it is not
+    set, they go below the warehouse folder, which a cluster's machines share too.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; stateful jobs need a shared folder for "
-            "their snapshots and progress")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints"
     return root.rstrip("/")
 
 

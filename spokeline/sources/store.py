@@ -40,10 +40,11 @@ class TableStore:
         return f"{self.root}/{table}"
 
     # Appended batches.
-    def append(self, table: str, df: DataFrame, batch: str) -> DataFrame:
-        """Write `df` as batch `batch` of `table` unless that batch is committed; read it back."""
+    def append(self, table: str, df: DataFrame, batch: str, replace: bool = False) -> DataFrame:
+        """Write `df` as batch `batch` of `table` and read it back. A committed batch stays as
+        it is, unless it is to be replaced because its run never finished."""
         path = f"{self.table_dir(table)}/batch={batch}"
-        if not self.committed(path):
+        if replace or not self.committed(path):
             df.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
@@ -65,10 +66,12 @@ class TableStore:
     def version_path(self, table: str, version: int) -> str:
         return f"{self.table_dir(table)}/v={version:010d}"
 
-    def write_version(self, table: str, df: DataFrame, version: int) -> DataFrame:
-        """Write snapshot `version` of `table` (overwriting a partial attempt); read it back."""
+    def write_version(self, table: str, df: DataFrame, version: int, replace: bool = False) -> DataFrame:
+        """Write snapshot `version` of `table` (overwriting a partial attempt) and read it back.
+        A committed snapshot stays as it is, unless it is to be replaced because its run never
+        finished."""
         path = self.version_path(table, version)
-        if not self.committed(path):
+        if replace or not self.committed(path):
             df.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 

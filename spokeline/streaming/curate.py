@@ -12,12 +12,12 @@ for each new load t, in order:
    the batch's keys, not shuffled) and apply the anomaly flags in the same projection;
 4. commit the load with its audit row (rows merged, quality failures, runtime).
 
-Raw history is never read again: each load reads its own raw rows plus the compact
-state. Progress lives in two places: the stream checkpoint (which raw files were read)
-and the commit log (which loads were merged). A replayed micro-batch finds its loads
-committed and changes nothing; a crash before the commit redoes that load from the last
-committed state, and folders it already wrote are reused as they are (same inputs,
-same content).
+Each load reads its own raw rows plus the compact state. Progress lives in two places: the
+stream checkpoint (which raw files were read) and the commit log (which loads were merged,
+from how many raw rentals, and on top of which version). A replayed micro-batch finds its
+loads complete and changes nothing. Rows that arrive for a load already merged, late or in
+a second file, send the stream back to the version before that load, from where it merges
+that load and all later ones again. A crash before a commit redoes that load.
 """
 
 from __future__ import annotations
@@ -41,10 +41,7 @@ UTC = dt.timezone.utc
 FEEDS = ["stations", "bikes", "users", "rentals"]
 # Layout of the stream's state; bump it when a change makes existing state unreadable,
 # so the default work folder starts fresh instead of resuming incompatible state.
-STATE_FORMAT = "curate-stream-v3"
-# Change batches up to this many rows have their keys broadcast when merged (about
-# 1M short string keys, well under typical broadcast limits).
-BROADCAST_BATCH_ROWS = 1_000_000
+STATE_FORMAT = "curate-stream-v4"
 AUDIT_COLUMNS = ["batch_load_time", "rows_merged", "dq_failures", "runtime_ms"]
 
 
@@ -58,11 +55,10 @@ def as_utc(value: dt.datetime | None) -> dt.datetime | None:
 class RentalCuration:
     """State and per-load step of the incremental curation."""
 
-    def __init__(self, raw: RawTables, store: TableStore, broadcast_batch_rows: int = BROADCAST_BATCH_ROWS):
+    def __init__(self, raw: RawTables, store: TableStore):
         self.raw = raw
         self.store = store
         self.spark = raw.spark
-        self.broadcast_batch_rows = broadcast_batch_rows
 
     def committed_loads(self) -> list[int]:
         return self.store.versions("commits")
@@ -71,85 +67,94 @@ class RentalCuration:
         done = self.committed_loads()
         return max(done) if done else 0
 
-    def committed_load_times(self) -> DataFrame | None:
+    def commits(self) -> list[dict]:
+        """All commits ever made, one per merged load, in order of version."""
         paths = [self.store.version_path("commits", n) for n in self.committed_loads()]
-        return self.spark.read.parquet(*paths) if paths else None
-
-    def fold_feed(self, feed: str, load_time, previous_time, version: int) -> DataFrame:
+        rows = self.spark.read.parquet(*paths).collect() if paths else []
+        return sorted(({**r.asDict(), "batch_load_time": as_utc(r["batch_load_time"])} for r in rows), key=lambda c: c["version"])
+
+    def chain(self, commits: list[dict] | None = None) -> list[dict]:
+        """The commits that the present fact is built from, first to last."""
+        by_version = {c["version"]: c for c in (self.commits() if commits is None else commits)}
+        chain, at = [], max(by_version, default=0)
+        while at:
+            chain.append(by_version[at])
+            at = by_version[at]["parent"]
+        return chain[::-1]
+
+    def fold_feed(self, feed: str, load_time, previous_time, version: int, parent: int) -> DataFrame:
         rows = v.TYPERS[feed](self.raw.raw(feed, until=load_time, after=previous_time))
-        if version > 1:
-            rows = rows.unionByName(self.store.read_version(f"latest_{feed}", version - 1))
-        return self.store.write_version(f"latest_{feed}", v.latest_records(feed, rows), version)
+        if parent:
+            rows = rows.unionByName(self.store.read_version(f"latest_{feed}", parent))
+        return self.store.write_version(f"latest_{feed}", v.latest_records(feed, rows), version, replace=True)
 
-    def fold_load(self, load_time, previous_time, version: int) -> dict[str, DataFrame]:
+    def fold_load(self, load_time, previous_time, version: int, parent: int) -> dict[str, DataFrame]:
         """Each feed's newest typed record per key after folding in the load's rows.
 
         The four folds are independent Spark jobs, submitted together so the cluster
         runs them side by side.
         """
         with ThreadPoolExecutor(max_workers=len(FEEDS)) as pool:
-            futures = {feed: pool.submit(self.fold_feed, feed, load_time, previous_time, version)
+            futures = {feed: pool.submit(self.fold_feed, feed, load_time, previous_time, version, parent)
                        for feed in FEEDS}
             return {feed: f.result() for feed, f in futures.items()}
 
-    def process_load(self, load_time, version: int, previous_time=None) -> None:
+    def process_load(self, load_time, version: int, raw_rows: int, before: dict | None) -> dict:
+        """Merge one load on top of the commit `before`; returns its own commit."""
         started = time.monotonic()
-        latest = self.fold_load(load_time, previous_time, version)
+        parent = before["version"] if before else 0
+        latest = self.fold_load(load_time, before and before["batch_load_time"], version, parent)
         stations = v.label_stations(latest["stations"], load_time)
         bikes = v.label_bikes(latest["bikes"], load_time)
         users = v.label_users(latest["users"], load_time)
         rentals = v.label_rentals(v.require_parents(latest["rentals"], users, bikes, stations), load_time)
-        snapshot = self.store.write_version("rentals_valid", rentals, version)
-        if version == 1:
+        snapshot = self.store.write_version("rentals_valid", rentals, version, replace=True)
+        if parent:
+            changes = rental_changes(self.store.read_version("rentals_valid", parent), snapshot)
+            fact = self.store.read_version("rentals_final", parent)
+        else:
             changes = (snapshot.filter(F.col("rental_id").isNotNull())
                        .withColumn("change_type", F.lit("INSERT")))
             fact = None
-        else:
-            changes = rental_changes(self.store.read_version("rentals_valid", version - 1), snapshot)
-            fact = self.store.read_version("rentals_final", version - 1)
-        counts = [F.count(F.lit(1)).alias("rows_merged"),
-                  F.count_if(F.col("dq_status") == F.lit("INVALID")).alias("dq_failures")]
-        changes_path = self.store.version_path("rentals_changes", version)
-        if self.store.committed(changes_path):
-            # Written before a crash: reuse it and count it directly.
-            changes = self.store.read_version("rentals_changes", version)
-            stats = changes.agg(*counts).first().asDict()
-        else:
-            # Batch metrics are observed while the change batch is written, not counted
-            # by a second pass.
-            metrics = Observation(f"curation_{version}")
-            changes = self.store.write_version("rentals_changes", changes.observe(metrics, *counts), version)
-            stats = metrics.get
-        # A batch counted small enough to broadcast its keys is merged by filtering the
-        # fact on them; a larger one by a single shuffle join.
-        small = int(stats.get("rows_merged", 0)) <= self.broadcast_batch_rows
+        # Batch metrics are observed while the change batch is written, not counted by a
+        # second pass.
+        metrics = Observation(f"curation_{version}")
+        changes = self.store.write_version("rentals_changes", changes.observe(
+            metrics, F.count(F.lit(1)).alias("rows_merged"),
+            F.count_if(F.col("dq_status") == F.lit("INVALID")).alias("dq_failures")), version, replace=True)
+        stats = metrics.get
         self.store.write_version("rentals_final", apply_rental_changes(
-            fact, changes, load_time, written_batch=small).select(*FACT_COLUMNS), version)
+            fact, changes, load_time).select(*FACT_COLUMNS), version, replace=True)
         runtime = int((time.monotonic() - started) * 1000)
         # The commit row, written last, doubles as the batch's audit record: a load counts
         # as merged only once this folder exists.
-        commit = self.spark.createDataFrame(
-            [(version, load_time, int(stats.get("rows_merged", 0)), int(stats.get("dq_failures", 0)),
-              runtime)],
-            "version long, batch_load_time timestamp, rows_merged long, dq_failures long, runtime_ms long")
-        self.store.write_version("commits", commit, version)
+        commit = {"version": version, "parent": parent, "batch_load_time": load_time, "raw_rows": raw_rows,
+                  "rows_merged": int(stats.get("rows_merged", 0)), "dq_failures": int(stats.get("dq_failures", 0)),
+                  "runtime_ms": runtime}
+        self.store.write_version("commits", self.spark.createDataFrame(
+            [tuple(commit.values())], "version long, parent long, batch_load_time timestamp, raw_rows long, "
+            "rows_merged long, dq_failures long, runtime_ms long"), version, replace=True)
+        return commit
 
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Merge every load of the micro-batch newer than the last committed one."""
-        # The distinct load times of one batch: a handful of values, one per load.
-        loads = [as_utc(r[0]) for r in batch.select("_load_timestamp").distinct()
-                 .orderBy("_load_timestamp").collect()]
-        done = self.committed_load_times()
-        last_time = None
-        if done is not None:
-            last_time = as_utc(done.agg(F.max("batch_load_time")).first()[0])
-        version = self.last_version()
-        for t in loads:
-            if last_time is not None and t <= last_time:
-                continue
+        """Merge the loads of a micro-batch that have rows not merged yet, and all after them."""
+        # One row per load time: a handful of values.
+        named = batch.select("_load_timestamp").distinct()
+        rows = {as_utc(r[0]): r[1] for r in self.raw.raw("rentals").join(F.broadcast(named), "_load_timestamp")
+                .groupBy("_load_timestamp").count().collect()}
+        commits = self.commits()
+        chain = self.chain(commits)
+        merged = {c["batch_load_time"]: c["raw_rows"] for c in chain}
+        # Loads merged before, but not since the stream last went back, are due as well.
+        known = {c["batch_load_time"]: c["raw_rows"] for c in commits} | rows
+        due = [t for t in known if merged.get(t) != known[t]]
+        if not due:
+            return
+        kept = [c for c in chain if c["batch_load_time"] < min(due)]
+        before, version = kept[-1] if kept else None, self.last_version()
+        for t in sorted(t for t in known if t >= min(due)):
             version += 1
-            self.process_load(t, version, last_time)
-            last_time = t
+            before = self.process_load(t, version, known[t], before)
 
     def fact(self) -> DataFrame:
         n = self.last_version()
@@ -158,11 +163,9 @@ class RentalCuration:
         return self.store.read_version("rentals_final", n)
 
     def audit(self) -> DataFrame:
-        paths = [self.store.version_path("commits", n) for n in self.committed_loads()]
-        if not paths:
-            return self.spark.createDataFrame(
-                [], "batch_load_time timestamp, rows_merged bigint, dq_failures bigint, runtime_ms bigint")
-        return self.spark.read.parquet(*paths).select(*AUDIT_COLUMNS)
+        rows = [tuple(c[k] for k in AUDIT_COLUMNS) for c in self.chain()]
+        return self.spark.createDataFrame(
+            rows, "batch_load_time timestamp, rows_merged bigint, dq_failures bigint, runtime_ms bigint")
 
     def _fact_schema(self) -> str:
         return ("rental_id string, user_id string, bike_id string, start_station_id string, "
@@ -173,11 +176,11 @@ class RentalCuration:
 
 
 def start_curation_stream(raw: RawTables, work_root: str, available_now: bool = True,
-                          every: str = "5 minutes", broadcast_batch_rows: int = BROADCAST_BATCH_ROWS):
+                          every: str = "5 minutes"):
     """Start the streaming query; returns (query, curation)."""
     spark = raw.spark
     store = TableStore(spark, work_root)
-    curation = RentalCuration(raw, store, broadcast_batch_rows)
+    curation = RentalCuration(raw, store)
     source = raw.stream("raw_rentals", raw_schema("rentals")).select("_load_timestamp")
     writer = source.writeStream.foreachBatch(curation.on_batch).option(
         "checkpointLocation", f"{work_root}/_stream_checkpoint")

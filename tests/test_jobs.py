@@ -2,7 +2,7 @@
 
 import tempfile
 
-from spokeline.plans.ingest import ingest_backfill_new_files
+from spokeline.plans.ingest import ingest_backfill_new_files, ingest_quarantine
 from spokeline.plans.refresh import full_refresh
 from spokeline.sources.store import TableStore
 
@@ -58,3 +58,24 @@ def test_refresh_publishes_change_feeds_and_exceptions(spark, data_root):
     # Same raw rows a day later: nothing changed but the run time.
     assert store.read_appended("rentals_valid_changes").count() == first.count()
     assert store.read_appended("dq_exceptions").count() > 0
+
+
+def test_same_night_again_loads_new_files_and_replaces_an_unfinished_run(spark, data_root, tmp_path):
+    source, tables = f"{data_root}/sf0.001", str(tmp_path / "tables")
+    for name in ["stations", "bikes", "users", "rentals"]:
+        spark.read.parquet(f"{source}/raw_{name}.parquet").write.parquet(f"{tables}/raw_{name}.parquet")
+    landing = spark.read.parquet(f"{source}/landing_files.parquet")
+    landing.filter("file_name LIKE 'stations/%'").write.parquet(f"{tables}/landing_files.parquet")
+    store = TableStore(spark, str(tmp_path / "store"))
+    # What a run that stopped early may have left behind.
+    spark.read.parquet(f"{source}/raw_stations.parquet").limit(3).write.parquet(store.version_path("stations_valid", 1))
+    full_refresh(spark, tables, store_root=store.root)
+    stations = store.read_version("stations_valid", 1).count()
+    assert stations > 3 and store.read_appended("raw_rentals").count() == 0
+    landing.filter("file_name NOT LIKE 'stations/%'").write.mode("append").parquet(f"{tables}/landing_files.parquet")
+    audit = full_refresh(spark, tables, store_root=store.root)
+    assert audit.count() == 10
+    assert store.read_appended("raw_rentals").count() > 0
+    kept = store.read_appended("quarantine").select("feed", "file_name", "line_no", "line")
+    wanted = ingest_quarantine(spark, source).select("feed", "file_name", "line_no", "line")
+    assert wanted.count() > 0 and kept.exceptAll(wanted).isEmpty() and wanted.exceptAll(kept).isEmpty()

@@ -48,8 +48,7 @@ def test_restart_and_replay_match_one_run(spark, data_root):
     second.on_batch(RawTables(spark, split).table("raw_rentals"), 0)
     assert second.last_version() == 4
 
-    # The one-run side merges every batch by a shuffle join instead of broadcast keys.
-    one_run = _run(spark, whole, tempfile.mkdtemp(prefix="spokeline-work-"), broadcast_batch_rows=0)
+    one_run = _run(spark, whole, tempfile.mkdtemp(prefix="spokeline-work-"))
     assert _rows(second.fact()) == _rows(one_run.fact())
     audit = second.audit().orderBy("batch_load_time").collect()
     assert len(audit) == 4 and audit[0]["rows_merged"] == second.store.read_version("rentals_final", 1).count()
@@ -57,6 +56,29 @@ def test_restart_and_replay_match_one_run(spark, data_root):
     assert keys == 0
 
 
+def test_split_and_late_loads_match_one_run(spark, data_root):
+    src = f"{data_root}/sf0.001"
+    loads = [r[0] for r in spark.read.parquet(f"{src}/raw_rentals.parquet")
+             .select("_load_timestamp").distinct().orderBy("_load_timestamp").limit(3).collect()]
+    split = tempfile.mkdtemp(prefix="spokeline-split-")
+    whole = tempfile.mkdtemp(prefix="spokeline-whole-")
+    part = _copy_tables(spark, src, split, loads)
+    _copy_tables(spark, src, whole, loads).write.parquet(f"{whole}/raw_rentals.parquet")
+    odd_row = F.col("_metadata_file_row_number") % 2 == 1
+    work = tempfile.mkdtemp(prefix="spokeline-work-")
+    # Half of the second load comes first, the third load next, the other half and the first load last.
+    second = F.col("_load_timestamp") == loads[1]
+    part.filter(second & odd_row).write.parquet(f"{split}/raw_rentals.parquet/p1")
+    _run(spark, split, work)
+    part.filter(F.col("_load_timestamp") == loads[2]).write.parquet(f"{split}/raw_rentals.parquet/p2")
+    _run(spark, split, work)
+    part.filter((second & ~odd_row) | (F.col("_load_timestamp") == loads[0])).write.parquet(f"{split}/raw_rentals.parquet/p3")
+    late = _run(spark, split, work)
+    one_run = _run(spark, whole, tempfile.mkdtemp(prefix="spokeline-work-"))
+    assert _rows(late.fact()) == _rows(one_run.fact())
+    assert late.audit().count() == 3
+
+
 def test_folded_state_equals_full_validation_at_each_load(spark, data_root):
     import datetime as dt
 
@@ -64,7 +86,7 @@ def test_folded_state_equals_full_validation_at_each_load(spark, data_root):
 
     tables_dir = f"{data_root}/odd"
     curation = _run(spark, tables_dir, tempfile.mkdtemp(prefix="spokeline-work-"))
-    commits = sorted((r.version, r.batch_load_time) for r in curation.committed_load_times().collect())
+    commits = [(c["version"], c["batch_load_time"]) for c in curation.chain()]
     assert len(commits) == 18
     raw = RawTables(spark, tables_dir)
     for version, t in commits[:3] + commits[-2:]:
