@@ -94,23 +94,30 @@ def _windows(least: int):
     return windows
 
 
+def _best_stretch(same: np.ndarray, cost: float) -> tuple[int, int]:
+    """The stretch with most shingles in common, less `cost` for each one that isn't."""
+    total = np.concatenate([[0.0], np.cumsum(np.where(same, 1.0, -cost))])
+    end = int((total - np.minimum.accumulate(total)).argmax())
+    return int(total[:end + 1].argmin()), end
+
+
 def common_stretches(own: np.ndarray, other: np.ndarray, least: int, similarity: float) -> list[tuple[int, int]]:
     """Stretches of `own` of at least `least` shingles that resemble `other`.
 
     With a share f of its shingles in the other passage, the two have a Jaccard similarity of
-    f / (2 - f). A missing shingle costs as many found ones as that bound asks for.
+    f / (2 - f). A changed word breaks five shingles in a row: stretches may reach over such
+    gaps while they keep that similarity as a whole, else they end there.
     """
     share = 2 * similarity / (1 + similarity)
-    worth = np.where(np.isin(own, other), 1.0, -share / (1 - share))
+    same = np.isin(own, other)
     found, todo = [], [(0, len(own))]
     while todo:
         a, b = todo.pop()
         if b - a < least:
             continue
-        total = np.concatenate([[0.0], np.cumsum(worth[a:b])])
-        gain = total - np.minimum.accumulate(total)
-        end = int(gain.argmax())
-        start = int(total[:end + 1].argmin())
+        start, end = _best_stretch(same[a:b], 2.0)
+        if end - start < least or same[a + start:a + end].mean() < share:
+            start, end = _best_stretch(same[a:b], share / (1 - share))
         if end - start >= least:
             found.append((a + start, a + end))
         if end > start:
