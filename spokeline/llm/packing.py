@@ -24,50 +24,49 @@ from pyspark.sql import functions as F
 from spokeline.llm.storage import stored
 
 
-#: Words of ASCII and Latin-1 letters, and the parts that the tokenizer encodes one by one, once in lower case.
-PLAIN = re.compile("[!-~À-ÖØ-öø-ÿ]+")
-PARTS = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ]+")
-REMEMBERED = 250_000
+#: Texts of ASCII and Latin-1 letters, and the parts that the tokenizer encodes one by one, once in lower case.
+PLAIN = re.compile("[\\t-\\r -~À-ÖØ-öø-ÿ]*")
+PARTS = re.compile(r"[a-zß-öø-ÿ]+|[0-9]|'s|'t|'re|'ve|'m|'ll|'d|[^a-z0-9ß-öø-ÿ\s]+")
+REMEMBERED = 500_000
+
+
+class Known(dict):
+    """Token ids of strings, as little-endian 32-bit numbers, worked out when first asked for."""
+
+    def __init__(self, encode):
+        self.encode = encode
+
+    def __missing__(self, text):
+        ids = self[text] = np.array(self.encode(text), "<u4").tobytes()
+        return ids
 
 
 class WordIds:
-    """Token ids of whitespace-free words, remembered within a Python process.
+    """Token ids of whole texts, remembering their parts within a Python process.
 
-    A plain word is put together from its parts, which are far fewer than the words.
+    A plain text is put together from words, digits and symbols, any other from what stands
+    between its white space.
     """
 
     def __init__(self, model: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_str(model)
-        self.tokenizer.encode_special_tokens = True
+        whole = Tokenizer.from_str(model)
+        whole.encode_special_tokens = True
         # How the model writes the bytes of each letter.
-        self.letters = {ord(c): "".join(p for p, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(c))
-                        for c in map(chr, range(0xDF, 0x100)) if PLAIN.fullmatch(c)}
-        self.words: dict[bytes, bytes] = {}
-        self.parts: dict[str, bytes] = {}
-
-    def part(self, text: str) -> bytes:
-        ids = self.parts.get(text)
-        if ids is None:
-            coded = self.tokenizer.model.tokenize(text.translate(self.letters))
-            ids = self.parts[text] = np.array([t.id for t in coded], "<u4").tobytes()
-        return ids
-
-    def word(self, text: str) -> bytes:
-        if PLAIN.fullmatch(text):
-            return b"".join(map(self.part, PARTS.findall(text.lower())))
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        letters = {ord(c): "".join(p for p, _ in whole.pre_tokenizer.pre_tokenize_str(c))
+                   for c in map(chr, range(0xDF, 0x100)) if PLAIN.fullmatch(c)}
+        rules = whole.model
+        self.parts = Known(lambda part: [t.id for t in rules.tokenize(part if part.isascii() else part.translate(letters))])
+        self.words = Known(lambda word: whole.encode(word.decode(), add_special_tokens=False).ids)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         for known in (self.words, self.parts):
             if len(known) > REMEMBERED:
                 known.clear()
-        words = [t.encode("utf-8", "replace").split() for t in texts]
-        for word in set().union(*words) - self.words.keys():
-            self.words[word] = self.word(word.decode())
-        return [b"".join(map(self.words.__getitem__, own)) for own in words]
+        return [b"".join(map(self.parts.__getitem__, PARTS.findall(t.lower()))) if PLAIN.fullmatch(t)
+                else b"".join(map(self.words.__getitem__, t.encode("utf-8", "replace").split())) for t in texts]
 
 
 @lru_cache(maxsize=2)
