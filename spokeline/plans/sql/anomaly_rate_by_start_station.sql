@@ -1,170 +1,4 @@
 -- Flagged-trip rate per start station in the curated fact.
-WITH stations_valid AS (
-  WITH typed AS (
-    SELECT station_id,
-           trim(station_name) AS station_name,
-           round(try_cast(trim(latitude) AS DECIMAL(38, 12)), 6)::DOUBLE AS latitude,
-           round(try_cast(trim(longitude) AS DECIMAL(38, 12)), 6)::DOUBLE AS longitude,
-           CASE WHEN try_cast(trim(capacity) AS DECIMAL(38, 0)) >= 0
-                THEN try_cast(trim(capacity) AS DECIMAL(38, 0))::BIGINT END AS capacity,
-           neighborhood,
-           upper(trim(city_zone)) AS city_zone,
-           try_strptime(install_date, '%Y-%m-%d')::DATE AS install_date,
-           CASE WHEN lower(status) IN ('active', 'in_service') THEN 'ACTIVE'
-                WHEN lower(status) IN ('inactive', 'out_of_service') THEN 'INACTIVE'
-                ELSE 'UNKNOWN' END AS status,
-           _load_timestamp, _metadata_filename, _metadata_file_row_number
-    FROM raw_stations
-  ), ranked AS (
-    SELECT *, row_number() OVER (PARTITION BY station_id
-              ORDER BY install_date DESC NULLS LAST, _load_timestamp DESC,
-                       _metadata_filename DESC, _metadata_file_row_number DESC) AS rn
-    FROM typed
-  ), labelled AS (
-    SELECT *, CASE WHEN station_id IS NULL THEN 'MISSING_ID'
-                   WHEN station_name IS NULL THEN 'MISSING_NAME'
-                   WHEN latitude IS NULL OR longitude IS NULL THEN 'INVALID_GEO'
-                   WHEN capacity IS NULL THEN 'INVALID_CAPACITY'
-                   ELSE 'OK' END AS dq_reason
-    FROM ranked WHERE rn = 1
-  )
-  SELECT station_id, station_name, latitude, longitude, capacity, neighborhood, city_zone,
-         install_date, status,
-         CASE WHEN dq_reason = 'OK' THEN 'VALID' ELSE 'INVALID' END AS dq_status,
-         dq_reason, TIMESTAMPTZ '2027-01-10 00:00:00+00' AS validated_at
-  FROM labelled
-),
-bikes_valid AS (
-  WITH typed AS (
-    SELECT bike_id,
-           CASE WHEN lower(trim(bike_type)) IN ('classic', 'regular') THEN 'CLASSIC'
-                WHEN lower(trim(bike_type)) IN ('ebike', 'electric') THEN 'EBIKE'
-                ELSE 'UNKNOWN' END AS bike_type,
-           CASE WHEN lower(status) IN ('available', 'active', 'in_service') THEN 'ACTIVE'
-                WHEN lower(status) IN ('inactive', 'out_of_service', 'repair') THEN 'INACTIVE'
-                ELSE 'UNKNOWN' END AS status,
-           try_strptime(purchase_date, '%Y-%m-%d')::DATE AS purchase_date,
-           try_strptime(last_service_date, '%Y-%m-%d')::DATE AS last_service_date,
-           CASE WHEN NOT isnan(try_cast(trim(odometer_km) AS DOUBLE)) AND try_cast(trim(odometer_km) AS DOUBLE) >= 0
-                THEN try_cast(trim(odometer_km) AS DOUBLE) END AS odometer_km,
-           CASE WHEN NOT isnan(try_cast(trim(battery_level) AS DOUBLE))
-                 AND try_cast(trim(battery_level) AS DOUBLE) BETWEEN 0 AND 100
-                THEN try_cast(trim(battery_level) AS DOUBLE) END AS battery_level,
-           firmware_version,
-           _load_timestamp, _metadata_filename, _metadata_file_row_number
-    FROM raw_bikes
-  ), ranked AS (
-    SELECT *, row_number() OVER (PARTITION BY bike_id
-              ORDER BY last_service_date DESC NULLS LAST, _load_timestamp DESC,
-                       _metadata_filename DESC, _metadata_file_row_number DESC) AS rn
-    FROM typed
-  ), labelled AS (
-    SELECT *, CASE WHEN bike_id IS NULL THEN 'MISSING_ID'
-                   WHEN bike_type = 'UNKNOWN' THEN 'INVALID_TYPE'
-                   WHEN odometer_km IS NULL THEN 'INVALID_ODOMETER'
-                   WHEN bike_type = 'EBIKE' AND battery_level IS NULL THEN 'INVALID_BATTERY'
-                   WHEN last_service_date < purchase_date THEN 'INVALID_SERVICE_DATE'
-                   ELSE 'OK' END AS dq_reason
-    FROM ranked WHERE rn = 1
-  )
-  SELECT bike_id, bike_type, status, purchase_date, last_service_date, odometer_km, battery_level,
-         firmware_version,
-         CASE WHEN dq_reason = 'OK' THEN 'VALID' ELSE 'INVALID' END AS dq_status, dq_reason,
-         CASE WHEN bike_type = 'EBIKE' AND battery_level < 15 THEN 1 ELSE 0 END AS low_battery_flag,
-         CASE WHEN odometer_km > 50000 THEN 1 ELSE 0 END AS high_usage_flag,
-         CASE WHEN DATE '2027-01-10' - last_service_date > 180 THEN 1 ELSE 0 END AS service_overdue_flag,
-         CASE WHEN firmware_version IS NULL OR trim(firmware_version) = '' THEN 1 ELSE 0 END AS firmware_issue_flag,
-         TIMESTAMPTZ '2027-01-10 00:00:00+00' AS validated_at
-  FROM labelled
-),
-users_valid AS (
-  WITH typed AS (
-    SELECT user_id,
-           trim(customer_name) AS customer_name,
-           try_strptime(dob, '%Y-%m-%d')::DATE AS dob,
-           CASE WHEN lower(gender) IN ('male', 'm') THEN 'MALE'
-                WHEN lower(gender) IN ('female', 'f') THEN 'FEMALE' ELSE 'OTHER' END AS gender,
-           CASE WHEN regexp_full_match(email, '[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}')
-                THEN lower(trim(email)) END AS email,
-           CASE WHEN regexp_full_match(trim(phone), '\+?[0-9]+')
-                THEN right(coalesce(nullif(ltrim(ltrim(trim(phone), '+'), '0'), ''), '0'), 10) END AS phone,
-           address, city, state, region,
-           CASE WHEN lower(kyc_status) IN ('verified', 'approved') THEN 'VERIFIED'
-                WHEN lower(kyc_status) = 'pending' THEN 'PENDING'
-                WHEN lower(kyc_status) IN ('rejected', 'failed') THEN 'REJECTED'
-                ELSE 'UNKNOWN' END AS kyc_status,
-           try_strptime(registration_date, '%Y-%m-%d')::DATE AS registration_date,
-           CASE WHEN lower(trim(is_student)) IN ('1', 'true', 't', 'yes', 'y') THEN TRUE
-                WHEN lower(trim(is_student)) IN ('0', 'false', 'f', 'no', 'n') THEN FALSE END AS is_student,
-           corporate_id,
-           _load_timestamp, _metadata_filename, _metadata_file_row_number
-    FROM raw_users
-  ), ranked AS (
-    SELECT *, row_number() OVER (PARTITION BY user_id
-              ORDER BY registration_date DESC NULLS LAST, _load_timestamp DESC,
-                       _metadata_filename DESC, _metadata_file_row_number DESC) AS rn
-    FROM typed
-  ), aged AS (
-    SELECT *, (2027 - year(dob))::INTEGER AS age FROM ranked WHERE rn = 1
-  ), labelled AS (
-    SELECT *, CASE WHEN user_id IS NULL THEN 'MISSING_ID'
-                   WHEN customer_name IS NULL THEN 'MISSING_NAME'
-                   WHEN dob IS NULL THEN 'MISSING_DOB'
-                   WHEN age <= 10 THEN 'INVALID_AGE'
-                   WHEN email IS NULL THEN 'INVALID_EMAIL'
-                   WHEN phone IS NULL THEN 'INVALID_PHONE'
-                   WHEN kyc_status = 'UNKNOWN' THEN 'INVALID_KYC'
-                   ELSE 'OK' END AS dq_reason
-    FROM aged
-  )
-  SELECT user_id, customer_name, dob, gender, email, phone, address, city, state, region,
-         kyc_status, registration_date, is_student, corporate_id, age,
-         CASE WHEN dq_reason = 'OK' THEN 'VALID' ELSE 'INVALID' END AS dq_status, dq_reason,
-         CASE WHEN corporate_id IS NOT NULL THEN 1 ELSE 0 END AS corporate_user_flag,
-         CASE WHEN is_student THEN 1 ELSE 0 END AS student_flag,
-         TIMESTAMPTZ '2027-01-10 00:00:00+00' AS validated_at
-  FROM labelled
-)
-, rtyped AS (
-  SELECT rental_id, user_id, bike_id, start_station_id, end_station_id,
-         CASE WHEN regexp_full_match(start_time, '\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}')
-              THEN try_cast(replace(start_time, 'T', ' ') AS TIMESTAMP) END AS start_time,
-         CASE WHEN regexp_full_match(end_time, '\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}')
-              THEN try_cast(replace(end_time, 'T', ' ') AS TIMESTAMP) END AS end_time,
-         try_cast(try_cast(trim(duration_sec) AS DECIMAL(38, 0)) AS BIGINT) AS duration_sec,
-         CASE WHEN NOT isnan(try_cast(trim(distance_km) AS DOUBLE)) THEN try_cast(trim(distance_km) AS DOUBLE) END AS distance_km,
-         CASE WHEN NOT isnan(try_cast(trim(price) AS DOUBLE)) THEN try_cast(trim(price) AS DOUBLE) END AS price,
-         channel, start_gps, end_gps,
-         _load_timestamp, _metadata_filename, _metadata_file_row_number
-  FROM raw_rentals
-), rdedup AS (
-  SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY rental_id
-              ORDER BY _load_timestamp DESC, _metadata_filename DESC, _metadata_file_row_number DESC) AS rn
-    FROM rtyped) WHERE rn = 1
-), kept AS (
-  SELECT r.* FROM rdedup r
-  WHERE r.user_id IN (SELECT user_id FROM users_valid WHERE dq_status = 'VALID')
-    AND r.bike_id IN (SELECT bike_id FROM bikes_valid WHERE dq_status = 'VALID')
-    AND r.start_station_id IN (SELECT station_id FROM stations_valid WHERE dq_status = 'VALID')
-), speeds AS (
-  SELECT *, CASE WHEN duration_sec > 0 THEN distance_km / (duration_sec / 3600.0) END AS speed_kmh FROM kept
-), rentals_valid AS (
-SELECT rental_id, user_id, bike_id, start_station_id, end_station_id, start_time, end_time,
-       duration_sec, distance_km, price, channel, start_gps, end_gps, _load_timestamp, speed_kmh,
-       CASE WHEN duration_sec < 60 THEN 1 ELSE 0 END AS ultra_short_trip_flag,
-       CASE WHEN duration_sec > 0 AND speed_kmh > 60 THEN 1 ELSE 0 END AS unrealistic_speed_flag,
-       CASE WHEN end_time < start_time OR duration_sec < 0 OR distance_km < 0 THEN 'INVALID' ELSE 'VALID' END AS dq_status,
-       TIMESTAMPTZ '2027-01-10 00:00:00+00' AS validated_at
-FROM speeds
-), rentals_final AS (
-  SELECT rental_id, user_id, bike_id, start_station_id, end_station_id, start_time, end_time,
-         duration_sec, distance_km, price, channel, speed_kmh, ultra_short_trip_flag,
-         unrealistic_speed_flag, dq_status, TIMESTAMPTZ '2027-01-10 00:00:00+00' AS ingestion_ts,
-         coalesce(duration_sec < 60, FALSE) OR coalesce(speed_kmh > 80, FALSE)
-           OR coalesce(distance_km = 0 AND duration_sec > 300, FALSE) AS is_flagged
-  FROM rentals_valid WHERE rental_id IS NOT NULL
-)
 SELECT f.start_station_id, s.station_name, s.city_zone, count(*) AS rentals, count(*) FILTER (WHERE f.is_flagged) AS flagged,
        CASE WHEN (count(*)) > 0 THEN floor((20000 * (count(*) FILTER (WHERE f.is_flagged)) + (count(*))) / (2 * (count(*))))::BIGINT / 100.0 END AS flagged_pct
 FROM rentals_final f LEFT JOIN stations_valid s ON s.station_id = f.start_station_id

@@ -1,42 +1,2 @@
 -- Validated bikes: cleaned, latest record per bike, labelled, with maintenance flags.
-WITH typed AS (
-  SELECT bike_id,
-         CASE WHEN lower(trim(bike_type)) IN ('classic', 'regular') THEN 'CLASSIC'
-              WHEN lower(trim(bike_type)) IN ('ebike', 'electric') THEN 'EBIKE'
-              ELSE 'UNKNOWN' END AS bike_type,
-         CASE WHEN lower(status) IN ('available', 'active', 'in_service') THEN 'ACTIVE'
-              WHEN lower(status) IN ('inactive', 'out_of_service', 'repair') THEN 'INACTIVE'
-              ELSE 'UNKNOWN' END AS status,
-         try_strptime(purchase_date, '%Y-%m-%d')::DATE AS purchase_date,
-         try_strptime(last_service_date, '%Y-%m-%d')::DATE AS last_service_date,
-         CASE WHEN NOT isnan(try_cast(trim(odometer_km) AS DOUBLE)) AND try_cast(trim(odometer_km) AS DOUBLE) >= 0
-              THEN try_cast(trim(odometer_km) AS DOUBLE) END AS odometer_km,
-         CASE WHEN NOT isnan(try_cast(trim(battery_level) AS DOUBLE))
-               AND try_cast(trim(battery_level) AS DOUBLE) BETWEEN 0 AND 100
-              THEN try_cast(trim(battery_level) AS DOUBLE) END AS battery_level,
-         firmware_version,
-         _load_timestamp, _metadata_filename, _metadata_file_row_number
-  FROM raw_bikes
-), ranked AS (
-  SELECT *, row_number() OVER (PARTITION BY bike_id
-            ORDER BY last_service_date DESC NULLS LAST, _load_timestamp DESC,
-                     _metadata_filename DESC, _metadata_file_row_number DESC) AS rn
-  FROM typed
-), labelled AS (
-  SELECT *, CASE WHEN bike_id IS NULL THEN 'MISSING_ID'
-                 WHEN bike_type = 'UNKNOWN' THEN 'INVALID_TYPE'
-                 WHEN odometer_km IS NULL THEN 'INVALID_ODOMETER'
-                 WHEN bike_type = 'EBIKE' AND battery_level IS NULL THEN 'INVALID_BATTERY'
-                 WHEN last_service_date < purchase_date THEN 'INVALID_SERVICE_DATE'
-                 ELSE 'OK' END AS dq_reason
-  FROM ranked WHERE rn = 1
-)
-SELECT bike_id, bike_type, status, purchase_date, last_service_date, odometer_km, battery_level,
-       firmware_version,
-       CASE WHEN dq_reason = 'OK' THEN 'VALID' ELSE 'INVALID' END AS dq_status, dq_reason,
-       CASE WHEN bike_type = 'EBIKE' AND battery_level < 15 THEN 1 ELSE 0 END AS low_battery_flag,
-       CASE WHEN odometer_km > 50000 THEN 1 ELSE 0 END AS high_usage_flag,
-       CASE WHEN DATE '2027-01-10' - last_service_date > 180 THEN 1 ELSE 0 END AS service_overdue_flag,
-       CASE WHEN firmware_version IS NULL OR trim(firmware_version) = '' THEN 1 ELSE 0 END AS firmware_issue_flag,
-       TIMESTAMPTZ '2027-01-10 00:00:00+00' AS validated_at
-FROM labelled
+SELECT * FROM bikes_valid

@@ -1,34 +1,2 @@
 -- Validated stations: cleaned, latest record per station, labelled by ordered rules.
-WITH typed AS (
-  SELECT station_id,
-         trim(station_name) AS station_name,
-         round(try_cast(trim(latitude) AS DECIMAL(38, 12)), 6)::DOUBLE AS latitude,
-         round(try_cast(trim(longitude) AS DECIMAL(38, 12)), 6)::DOUBLE AS longitude,
-         CASE WHEN try_cast(trim(capacity) AS DECIMAL(38, 0)) >= 0
-              THEN try_cast(trim(capacity) AS DECIMAL(38, 0))::BIGINT END AS capacity,
-         neighborhood,
-         upper(trim(city_zone)) AS city_zone,
-         try_strptime(install_date, '%Y-%m-%d')::DATE AS install_date,
-         CASE WHEN lower(status) IN ('active', 'in_service') THEN 'ACTIVE'
-              WHEN lower(status) IN ('inactive', 'out_of_service') THEN 'INACTIVE'
-              ELSE 'UNKNOWN' END AS status,
-         _load_timestamp, _metadata_filename, _metadata_file_row_number
-  FROM raw_stations
-), ranked AS (
-  SELECT *, row_number() OVER (PARTITION BY station_id
-            ORDER BY install_date DESC NULLS LAST, _load_timestamp DESC,
-                     _metadata_filename DESC, _metadata_file_row_number DESC) AS rn
-  FROM typed
-), labelled AS (
-  SELECT *, CASE WHEN station_id IS NULL THEN 'MISSING_ID'
-                 WHEN station_name IS NULL THEN 'MISSING_NAME'
-                 WHEN latitude IS NULL OR longitude IS NULL THEN 'INVALID_GEO'
-                 WHEN capacity IS NULL THEN 'INVALID_CAPACITY'
-                 ELSE 'OK' END AS dq_reason
-  FROM ranked WHERE rn = 1
-)
-SELECT station_id, station_name, latitude, longitude, capacity, neighborhood, city_zone,
-       install_date, status,
-       CASE WHEN dq_reason = 'OK' THEN 'VALID' ELSE 'INVALID' END AS dq_status,
-       dq_reason, TIMESTAMPTZ '2027-01-10 00:00:00+00' AS validated_at
-FROM labelled
+SELECT * FROM stations_valid

@@ -1,47 +1,2 @@
 -- Validated riders: cleaned contact data, latest record per rider, labelled, with flags.
-WITH typed AS (
-  SELECT user_id,
-         trim(customer_name) AS customer_name,
-         try_strptime(dob, '%Y-%m-%d')::DATE AS dob,
-         CASE WHEN lower(gender) IN ('male', 'm') THEN 'MALE'
-              WHEN lower(gender) IN ('female', 'f') THEN 'FEMALE' ELSE 'OTHER' END AS gender,
-         CASE WHEN regexp_full_match(email, '[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}')
-              THEN lower(trim(email)) END AS email,
-         CASE WHEN regexp_full_match(trim(phone), '\+?[0-9]+')
-              THEN right(coalesce(nullif(ltrim(ltrim(trim(phone), '+'), '0'), ''), '0'), 10) END AS phone,
-         address, city, state, region,
-         CASE WHEN lower(kyc_status) IN ('verified', 'approved') THEN 'VERIFIED'
-              WHEN lower(kyc_status) = 'pending' THEN 'PENDING'
-              WHEN lower(kyc_status) IN ('rejected', 'failed') THEN 'REJECTED'
-              ELSE 'UNKNOWN' END AS kyc_status,
-         try_strptime(registration_date, '%Y-%m-%d')::DATE AS registration_date,
-         CASE WHEN lower(trim(is_student)) IN ('1', 'true', 't', 'yes', 'y') THEN TRUE
-              WHEN lower(trim(is_student)) IN ('0', 'false', 'f', 'no', 'n') THEN FALSE END AS is_student,
-         corporate_id,
-         _load_timestamp, _metadata_filename, _metadata_file_row_number
-  FROM raw_users
-), ranked AS (
-  SELECT *, row_number() OVER (PARTITION BY user_id
-            ORDER BY registration_date DESC NULLS LAST, _load_timestamp DESC,
-                     _metadata_filename DESC, _metadata_file_row_number DESC) AS rn
-  FROM typed
-), aged AS (
-  SELECT *, (2027 - year(dob))::INTEGER AS age FROM ranked WHERE rn = 1
-), labelled AS (
-  SELECT *, CASE WHEN user_id IS NULL THEN 'MISSING_ID'
-                 WHEN customer_name IS NULL THEN 'MISSING_NAME'
-                 WHEN dob IS NULL THEN 'MISSING_DOB'
-                 WHEN age <= 10 THEN 'INVALID_AGE'
-                 WHEN email IS NULL THEN 'INVALID_EMAIL'
-                 WHEN phone IS NULL THEN 'INVALID_PHONE'
-                 WHEN kyc_status = 'UNKNOWN' THEN 'INVALID_KYC'
-                 ELSE 'OK' END AS dq_reason
-  FROM aged
-)
-SELECT user_id, customer_name, dob, gender, email, phone, address, city, state, region,
-       kyc_status, registration_date, is_student, corporate_id, age,
-       CASE WHEN dq_reason = 'OK' THEN 'VALID' ELSE 'INVALID' END AS dq_status, dq_reason,
-       CASE WHEN corporate_id IS NOT NULL THEN 1 ELSE 0 END AS corporate_user_flag,
-       CASE WHEN is_student THEN 1 ELSE 0 END AS student_flag,
-       TIMESTAMPTZ '2027-01-10 00:00:00+00' AS validated_at
-FROM labelled
+SELECT * FROM users_valid
