@@ -2,8 +2,9 @@
 
 Load landed files into the raw tables, rebuild the validated tables, append their change
 feeds and the quality exceptions, merge the curated fact and flag anomalies, upsert the
-dimensions, rebuild the rider history, publish the KPI views and append audit rows. Every table is written once as a new snapshot in the
-store, and later steps read those snapshots rather than recomputing them.
+dimensions, rebuild the rider history, publish the KPI views and append audit rows. Every
+table is written once as a new snapshot in the store, and later steps read those snapshots
+rather than recomputing them.
 """
 
 from __future__ import annotations
@@ -40,7 +41,7 @@ def refresh(spark: SparkSession, tables_dir: str, store: TableStore, as_of=AS_OF
     """
     done = max([0, *store.versions(RUNS)])
     version, batch = done + 1, f"refresh-{done + 1:010d}"
-    backfill(raw_tables(spark, tables_dir), store, f"{batch}-{uuid.uuid4().hex[:12]}")
+    backfill(raw_tables(spark, tables_dir), store, f"{batch}-{uuid.uuid4().hex[:12]}", json_files=True)
     raw = raw_with_appends(raw_tables(spark, tables_dir), store)
 
     def write(table: str, df: DataFrame) -> DataFrame:

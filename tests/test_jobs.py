@@ -4,6 +4,7 @@ import tempfile
 
 from spokeline.plans.ingest import ingest_backfill_new_files, ingest_quarantine
 from spokeline.plans.refresh import full_refresh
+from spokeline.sources.landing import load_json_array_bikes, load_ndjson_rentals
 from spokeline.sources.store import TableStore
 
 
@@ -78,4 +79,10 @@ def test_same_night_again_loads_new_files_and_replaces_an_unfinished_run(spark,
     assert store.read_appended("raw_rentals").count() > 0
     kept = store.read_appended("quarantine").select("feed", "file_name", "line_no", "line")
     wanted = ingest_quarantine(spark, source).select("feed", "file_name", "line_no", "line")
+    for load in (load_ndjson_rentals, load_json_array_bikes):
+        rows, rejected = load(landing)
+        wanted = wanted.unionByName(rejected)
+        table = "raw_rentals" if load is load_ndjson_rentals else "raw_bikes"
+        loaded = store.read_appended(table).filter("_metadata_filename LIKE 'json/%'")
+        assert rows.count() > 0 and loaded.exceptAll(rows).isEmpty() and rows.exceptAll(loaded).isEmpty()
     assert wanted.count() > 0 and kept.exceptAll(wanted).isEmpty() and wanted.exceptAll(kept).isEmpty()
