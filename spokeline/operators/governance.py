@@ -32,17 +32,13 @@ def scope_by_grants(df: DataFrame, grants: DataFrame, role: str,
     """Rows visible to `role`: some grant of that role names a scope in `scopes`
     (scope -> column) with a value equal to the row's column, or the wildcard.
 
-    Comparisons are exact; NULL matches nothing; repeated grants change nothing. The
-    grant list of one role is policy configuration, not data, so the non-equi semi join
-    runs against a small, deduplicated side.
+    Comparisons are exact; NULL matches nothing but the wildcard; repeated grants change
+    nothing. Each scope is one equality join; the wildcard is looked up once.
     """
-    g = (grants.filter((F.col("role") == F.lit(role)) & F.col("scope").isin(*scopes)
-                       & F.col("value").isNotNull())
-         .select(F.col("scope").alias("__scope"), F.col("value").alias("__value"))
-         .distinct())
-    cond = None
-    for scope, column in scopes.items():
-        c = (F.col("__scope") == F.lit(scope)) & (
-            (F.col("__value") == df[column]) | (F.col("__value") == F.lit(wildcard)))
-        cond = c if cond is None else cond | c
-    return df.join(g, cond, "left_semi")
+    g = grants.filter((F.col("role") == F.lit(role)) & F.col("scope").isin(*scopes))
+    seen, visible = df, g.filter(F.col("value") == F.lit(wildcard)).exists()
+    for i, (scope, column) in enumerate(scopes.items()):
+        values = g.filter(F.col("scope") == F.lit(scope)).select(F.col("value").alias(f"__granted{i}")).distinct()
+        seen = seen.join(values, df[column] == values[f"__granted{i}"], "left")
+        visible = visible | F.col(f"__granted{i}").isNotNull()
+    return seen.filter(visible).select(*[df[c] for c in df.columns])

@@ -33,9 +33,8 @@ class RawTables:
     def table(self, name: str) -> DataFrame:
         # Raw tables are plain folders of files, appended over time; read every file.
         base = self.spark.read.option("recursiveFileLookup", "true").parquet(self.path(name))
-        for part in self.extra.get(name, []):
-            base = base.unionByName(self.spark.read.schema(base.schema).parquet(part))
-        return base
+        parts = self.extra.get(name)
+        return base.unionByName(self.spark.read.schema(base.schema).parquet(*parts)) if parts else base
 
     def stream(self, name: str, schema) -> DataFrame:
         """The table read as a stream of its files, oldest first.
