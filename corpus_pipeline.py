@@ -23,22 +23,29 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Of each group of near-duplicates the document with the smallest id; of repeated rows one.
+    """Of each group of near-duplicates exactly one document, the one with the smallest id.
 
-    A document without an id stays unless a document with one is its near-duplicate.
+    A document without an id stays unless a document with one is its near-duplicate. Documents
+    that share an id but not their text are judged one by one.
     """
     groups = simhash.near_duplicates(docs)
-    first = (groups.groupBy(F.coalesce("component_id", F.lit(-1)).alias("component_id")).agg(F.min("doc_id").alias("doc_id")))
-    kept = docs.join(first.select("doc_id").distinct(), docs["doc_id"].eqNullSafe(first["doc_id"]), "left_semi")
-    return kept.dropDuplicates(["doc_id"])
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_sha256")
+    first = groups.groupBy("component").agg(F.min(order).alias("f")).select(F.col("f.doc_id").alias("_id"), F.col("f.text_sha256").alias("_sha256"))
+    named = docs.withColumn("_text", simhash.text_digest("text"))
+    kept = named.join(first, named["doc_id"].eqNullSafe(first["_id"]) & (named["_text"] == first["_sha256"]), "left_semi")
+    return kept.dropDuplicates(["doc_id", "_text"]).select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without the passages that an earlier document has."""
-    spans = passages.repeated_passages(docs).groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    spans = spans.select(F.col("doc_id").alias("_id"), F.col("spans").alias("_spans"))
-    joined = docs.join(spans, docs["doc_id"] == spans["_id"], "left")
-    return joined.withColumn("text", passages.without_words("text", "_spans")).select(*docs.columns)
+    """Documents without the passages that an earlier document has.
+
+    Rows are numbered in the order of their ids, as ids may be missing or repeated.
+    """
+    order = [F.col("doc_id").asc_nulls_last(), F.xxhash64("text")]
+    rows = stored(docs.orderBy(*order).withColumn("_row", F.monotonically_increasing_id()), "corpus-rows")
+    spans = passages.repeated_passages(rows.select(F.col("_row").alias("doc_id"), "text"))
+    spans = spans.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("_spans")).withColumnRenamed("doc_id", "_row")
+    return rows.join(spans, "_row", "left").withColumn("text", passages.without_words("text", "_spans")).select(*docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

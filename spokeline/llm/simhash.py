@@ -85,17 +85,23 @@ def near_links(prints: DataFrame, radius: int = 3, bucket: int = 64) -> DataFram
             return near.distinct()
 
 
+def text_digest(text: Column | str) -> Column:
+    """SHA-256 of a text; a null text has an empty one."""
+    return F.coalesce(F.sha2(F.col(text) if isinstance(text, str) else text, 256), F.lit(""))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataFrame:
-    """doc_id, fp and component_id of every row of documents (doc_id, text).
+    """doc_id, fp, component, component_id and text_sha256 of every row of documents (doc_id, text).
 
-    component_id is the smallest doc_id that links lead to. Null, empty and blank texts have
+    component is the smallest fingerprint that links lead to, component_id the smallest doc_id;
+    where an id is repeated with other texts, several components may have the same component_id. Null, empty and blank texts have
     the fingerprint 0 and link like any other; repeated rows stay repeated; a null doc_id is
     never a component's name unless it has no other.
     """
-    prints = stored(docs.select("doc_id", simhash("text", shingle).alias("fp")), "simhash-prints")
+    prints = stored(docs.select("doc_id", simhash("text", shingle).alias("fp"), text_digest("text").alias("text_sha256")), "simhash-prints")
     least = stored(prints.groupBy("fp").agg(F.min("doc_id").alias("least")), "simhash-distinct")
     joined = connected_components(near_links(least.select("fp"), radius))
     groups = least.join(joined.withColumnRenamed("node", "fp"), "fp", "left").withColumn("component", F.coalesce("component", "fp"))
     names = groups.groupBy("component").agg(F.min("least").alias("component_id"))
-    named = stored(groups.join(names, "component").select("fp", "component_id"), "simhash-names")
+    named = stored(groups.join(names, "component").select("fp", "component", "component_id"), "simhash-names")
     return prints.join(named, "fp")

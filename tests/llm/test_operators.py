@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from spokeline.llm import bpe, chat, packing, passages, pii, pitman_yor, quality, search, simhash, toxicity
 
 WORDS = [f"w{i}x" for i in range(400)]
@@ -160,6 +161,21 @@ def test_covering_masks_and_components(spark, odd, none):
     assert simhash.near_duplicates(none).count() == 0
 
 
+def test_every_group_of_near_duplicates_keeps_one_document(spark):
+    passage = text(40, 60)
+    rows = [(None, text(1, 80)), (None, text(2, 80)), (None, text(2, 80)), (1, text(3, 80)), (1, text(4, 80)), (2, text(4, 80)), (None, text(3, 80)),
+            (3, passage), (4, text(5, 90)), (4, f"{text(6, 90)} {passage}")]
+    docs = spark.createDataFrame([(*r, "a") for r in rows], "doc_id long, text string, source string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    want = [(None, text(1, 80)), (None, text(2, 80)), (1, text(3, 80)), (1, text(4, 80)), (3, passage), (4, text(5, 90)), (4, rows[-1][1])]
+    key = lambda r: (r[0] or 0, r[1])
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=key) == sorted(want, key=key)
+    # A passage is cut from the text that holds it, not from another with the same id.
+    cut = corpus_pipeline.cut_repeated_passages(spark, kept, "")
+    want[-1] = (4, text(6, 90) + " ")
+    assert sorted(((r.doc_id, r.text) for r in cut.collect()), key=key) == sorted(want, key=key)
+
+
 def test_personal_data_by_form_and_context(spark, odd):
     # Made-up addresses and numbers.
     data = ["a@b.example", "1.2.3.4", "+44 20 7946 0958", "4111 1111 1111 1111", "c.d@e.example", "f@g.example", "h@i.example", "j@k.example", "X12-99"]
