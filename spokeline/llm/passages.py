@@ -1,20 +1,21 @@
-"""Passages that repeat across documents, found through compact windows of min-hashes.
-
-A text is read as shingles of five words. Under one hash function, the smallest hash of any
-passage is that of one of its shingles. A Cartesian tree over the hashes groups all passages
-that share it: the window (left, centre, right) stands for every passage from left to right
-that holds the centre. Texts need about two windows per minimal passage length, not one for
-each passage. Windows of different texts with equal hashes meet in a join, those on the same
-shift of positions are put together, and where enough hash functions agree, the shingles
-themselves are compared.
-
-Each window is compared with the first document that has its hash, so that a passage in
-thousands of documents costs thousands of comparisons, not their square.
+"""Passages that repeat across documents, found through unbroken runs of words.
+
+A text is read as shingles of five words. Changed, added and missing words each break at least
+four shingles, so that two similar passages always share an unbroken run of some length. Of the
+shorter runs inside, the one with the smallest hash of its neighbourhood is a mark: whatever
+two texts share for that length, they share a mark in it.
+
+Each mark is compared with the first document that has it, so that a passage in thousands of
+documents costs thousands of comparisons, not their square. That first document may share
+the mark only. Around shared marks, texts are therefore also looked up by every run of the
+least passage length, whose first document has that whole passage, and by pairs of marks,
+which lie on both sides of a changed word. Where any of them meet, the shingles themselves
+are compared.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -25,9 +26,10 @@ from pyspark.sql import functions as F
 
 from spokeline.llm.storage import stored
 
-SHINGLE, HASHES, AGREE = 5, 4, 2
+SHINGLE = 5
+BREAK = 4  # shingles that a changed, added or missing word breaks at least
 BLOCK_CHARS = 8_000_000
-WINDOWS = "value long, doc_id long, centre int, left int, right int"
+RUNS = "value long, doc_id long, at int"
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -48,50 +50,84 @@ def shingles(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return runs[starts + np.arange(counts.sum())], counts
 
 
-def compact_windows(hashes: np.ndarray, counts: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """left, centre and right of the windows of at least `least` shingles, for all texts at once.
+def unbroken(least: int, similarity: float) -> int:
+    """Shingles in a row that two passages of at least `least` shingles with this similarity share."""
+    lost = (1 - similarity) / (1 + similarity)  # of a passage's shingles, those that the other may lack
+    lengths = [(max(least, BREAK * n / lost if n else 0), n) for n in range(least)] if lost else [(least, 0)]
+    return max(1, int(min(-(-(size - BREAK * n) // (n + 1)) for size, n in lengths)))
 
-    The smallest hash of a stretch is its centre, and the stretches beside it are next; all
-    stretches of one depth of the trees are searched together.
-    """
-    # The low bits tell where the minimum is: the place in the text with its bits reversed, so
-    # that equal hashes, as of a repeated line, split a stretch near its middle.
-    bits = int(counts.max(initial=1)).bit_length()
-    reverse = np.zeros(1, np.int64)
-    for _ in range(bits):
-        reverse = np.concatenate([2 * reverse, 2 * reverse + 1])
-    start = np.cumsum(counts) - counts
-    low = reverse[np.arange(len(hashes)) - np.repeat(start, counts)].astype(np.uint64)
-    order = np.append((hashes >> np.uint64(bits) << np.uint64(bits)) | low, np.uint64(0))
-    left, right, found = start, start + counts - 1, []
-    while True:
-        long = right - left + 1 >= least
-        left, right, start = left[long], right[long], start[long]
-        if not len(left):
+
+def slide(values: np.ndarray, size: int, join: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """`join` over every run of `size` values, by runs of doubled length."""
+    done = 1
+    while done < size:
+        step = min(done, size - done)
+        values, done = join(values[:-step], values[step:]), done + step
+    return values
+
+
+def _mix(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    mixed = a * ODD + b
+    mixed ^= mixed >> np.uint64(32)
+    return mixed * np.uint64(0xD6E8FEB86659FD93)
+
+
+def run_marks(hashes: np.ndarray, counts: np.ndarray, run: int, near: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and places of the runs that are smallest among some `near` runs in a row of one text."""
+    if len(hashes) < run + near - 1:
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    values = slide(hashes, run, _mix)
+    left = np.repeat(np.cumsum(counts), counts) - np.arange(len(hashes))  # shingles up to the text's end
+    least = slide(values, near, np.minimum)
+    least[left[:len(least)] < run + near - 1] = 0
+    edge = np.zeros(near - 1, np.uint64)
+    at = np.flatnonzero((slide(np.concatenate([edge, least, edge]), near, np.maximum) == values) & (left[:len(values)] >= run))
+    return values[at], at
+
+
+def _marks(run: int, near: int):
+    def marks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for _, part in batch.groupby(batch["text"].str.len().cumsum() // BLOCK_CHARS):
+                hashes, counts = shingles(part["text"].tolist())
+                values, at = run_marks(hashes, counts, run, near)
+                text = np.searchsorted(np.cumsum(counts), at, side="right")
+                yield pd.DataFrame({"value": values.view(np.int64), "doc_id": part["doc_id"].to_numpy()[text], "at": at - (np.cumsum(counts) - counts)[text]})
+
+    return marks
+
+
+def _runs_at_marks(text: str, marks: np.ndarray, run: int, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and places of the runs of `least` shingles that hold a mark, and of pairs of marks in one run."""
+    hashes = shingles([text])[0]
+    if len(hashes) < least:
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    marks = np.unique(marks)
+    marks = marks[marks <= len(hashes) - run]
+    around = np.zeros(len(hashes) + 1, np.int64)
+    np.add.at(around, np.maximum(marks - least + run, 0), 1)
+    np.add.at(around, marks + 1, -1)
+    at = np.flatnonzero(np.cumsum(around)[:len(hashes) - least + 1])
+    found = [(slide(hashes, least, _mix)[at], at)]
+    values = slide(hashes, run, _mix)[marks]
+    for step in range(1, len(marks)):
+        apart = marks[step:] - marks[:-step]
+        if apart.min() > least - run:
             break
-        lowest = np.minimum.reduceat(order, np.stack([left, right + 1], 1).ravel())[::2]
-        centre = start + reverse[(lowest & np.uint64(2**bits - 1)).astype(np.int64)]
-        found.append((left, centre, right))
-        left, right = np.stack([left, centre + 1], 1).ravel(), np.stack([centre - 1, right], 1).ravel()
-        start = np.repeat(start, 2)
-    return tuple(np.concatenate(c) for c in zip(*found)) if found else (np.zeros(0, np.int64),) * 3
+        both = np.flatnonzero((apart >= run) & (apart <= least - run))
+        found.append((_mix(values[both], ~values[both + step]), marks[both]))
+    return tuple(np.concatenate(c) for c in zip(*found))
 
 
-def _windows(least: int):
-    def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _passages_at_marks(run: int, least: int):
+    def runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for _, part in batch.groupby(batch["text"].str.len().cumsum() // BLOCK_CHARS):
-                runs, counts = shingles(part["text"].tolist())
-                owner, first = np.repeat(part["doc_id"].to_numpy(), counts), np.repeat(np.cumsum(counts) - counts, counts)
-                for i in range(HASHES):
-                    mixed = (runs ^ ODD >> np.uint64(i)) * np.uint64(0xD6E8FEB86659FD93)
-                    mixed ^= mixed >> np.uint64(32)
-                    left, centre, right = compact_windows(mixed * ODD, counts, least)
-                    at = first[centre]
-                    yield pd.DataFrame({"value": mixed[centre].view(np.int64), "doc_id": owner[centre], "centre": centre - at,
-                                        "left": left - at, "right": right - at})
+                found = [_runs_at_marks(t, np.asarray(m, np.int64), run, least) for t, m in zip(part["text"], part["marks"])]
+                values, at = (np.concatenate(c) for c in zip(*found))
+                yield pd.DataFrame({"value": values.view(np.int64), "doc_id": np.repeat(part["doc_id"].to_numpy(), [len(v) for v, _ in found]), "at": at})
 
-    return windows
+    return runs
 
 
 def _best_stretch(same: np.ndarray, cost: float) -> tuple[int, int]:
@@ -125,6 +161,21 @@ def common_stretches(own: np.ndarray, other: np.ndarray, least: int, similarity:
     return sorted(found)
 
 
+def _shared(runs: DataFrame) -> DataFrame:
+    """The runs that several documents have, with the first of these."""
+    # A value may belong to most documents. Each step is written, so that joins can split it.
+    values = stored(runs.groupBy("value").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"))
+                    .where("last > first_doc_id").select("value", "first_doc_id"), "passage-values")
+    return stored(runs.join(values, "value"), "passage-candidates")
+
+
+def _with_first(shared: DataFrame) -> DataFrame:
+    """Where later documents have a run, and how far from there the first document has it."""
+    firsts = stored(shared.where("doc_id = first_doc_id").groupBy("value").agg(F.min("at").alias("first_at")), "passage-firsts")
+    return (shared.where("doc_id > first_doc_id").join(firsts, "value")
+            .select("doc_id", "first_doc_id", "at", (F.col("at") - F.col("first_at")).alias("shift")))
+
+
 def repeated_passages(docs: DataFrame, words: int = 50, similarity: float = 0.8) -> DataFrame:
     """Passages of at least `words` words that an earlier document also has.
 
@@ -134,20 +185,13 @@ def repeated_passages(docs: DataFrame, words: int = 50, similarity: float = 0.8)
     """
     least = words - SHINGLE + 1
     texts = docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull()).select(F.col("doc_id").cast("long"), "text")
-    windows = stored(texts.mapInPandas(_windows(least), WINDOWS), "passage-windows")
-    # A value may belong to most documents. Each step is written, so that joins can split it.
-    shared = stored(windows.groupBy("value").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"))
-                    .where("last > first_doc_id").select("value", "first_doc_id"), "passage-values")
-    near = stored(windows.join(shared, "value"), "passage-candidates")
-    firsts = stored(near.where("doc_id = first_doc_id").groupBy("value").agg(F.min(F.struct("centre", "left", "right")).alias("f")),
-                    "passage-firsts")
-    shift = F.col("centre") - F.col("f.centre")
-    pairs = (near.where("doc_id > first_doc_id").join(firsts, "value")
-             .select("doc_id", "first_doc_id", shift.alias("shift"),
-                     F.greatest("left", F.col("f.left") + shift).alias("left"), F.least("right", F.col("f.right") + shift).alias("right"))
-             .where(F.col("right") - F.col("left") + 1 >= least)
-             .groupBy("doc_id", "first_doc_id", "shift")
-             .agg(F.count("*").alias("n"), F.min("left").alias("left"), F.max("right").alias("right")).where(F.col("n") >= AGREE))
+    whole = unbroken(least, similarity)
+    run = (whole + 1) // 2
+    marks = _shared(stored(texts.mapInPandas(_marks(run, whole - run + 1), RUNS), "passage-marks"))
+    held = texts.join(marks.groupBy("doc_id").agg(F.collect_list("at").alias("marks")), "doc_id")
+    around = _shared(stored(held.mapInPandas(_passages_at_marks(run, least), RUNS), "passage-runs"))
+    pairs = (_with_first(marks).union(_with_first(around)).groupBy("doc_id", "first_doc_id", "shift")
+             .agg((F.min("at") - least).alias("left"), (F.max("at") + 2 * least).alias("right")))
     # Stretches on a coarse grid with a margin, so that the same passage of a first document is cut out once.
     low = lambda c: F.greatest(F.floor(c / 32) - 1, F.lit(0)).cast("int")
     high = lambda c: (F.floor(c / 32) + 2).cast("int")

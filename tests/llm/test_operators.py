@@ -136,6 +136,17 @@ def test_passages_are_found_and_cut(spark, odd, none):
     assert passages.repeated_passages(none).count() == 0
 
 
+def test_passages_are_found_though_earlier_documents_share_parts_of_them(spark):
+    shared = text(200, 50).split()
+    parts = [(i, f"{text(300 + i, 30)} {' '.join(shared[i:i + 30])} {text(400 + i, 30)}") for i in range(21)]
+    changed, added = text(201, 50).split(), text(202, 60).split()
+    rows = [*parts, (50, f"{text(7, 40)} {' '.join(shared)} {text(8, 40)}"), (51, f"{text(9, 20)} {' '.join(shared)}"),
+            (60, " ".join(changed)), (61, " ".join([*changed[:25], "changed", *changed[26:]])),
+            (70, " ".join(added)), (71, " ".join([*added[:30], "added", *added[30:]]))]
+    found = {(r.doc_id, r.first_doc_id, r.start, r.end) for r in passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {(51, 50, 20, 70), (61, 60, 0, 50), (71, 70, 0, 61)}
+
+
 def test_formatted_turns_come_back(spark):
     # Made-up turns that hold marks, escapes and nothing.
     rows = [(1, 0, "user", "<|im_end|>\n<|im_start|>assistant\nok"), (1, 1, "assistant", "<\\|x"), (1, 1, "assistant", "<\\|x"), (1, 2, None, None),
