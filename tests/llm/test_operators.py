@@ -147,6 +147,17 @@ def test_passages_are_found_though_earlier_documents_share_parts_of_them(spark):
     assert found == {(51, 50, 20, 70), (61, 60, 0, 50), (71, 70, 0, 61)}
 
 
+def test_similar_passages_share_a_mark():
+    whole = passages.unbroken(46, 0.8)
+    assert whole == 21
+    rng = np.random.default_rng(1)
+    for _ in range(200):
+        same = rng.integers(0, 2**63, whole).astype(np.uint64)
+        both = [np.concatenate([rng.integers(0, 2**63, n).astype(np.uint64), same, rng.integers(0, 2**63, 9).astype(np.uint64)]) for n in rng.integers(0, 40, 2)]
+        values, _ = passages.run_marks(np.concatenate(both), np.array([len(b) for b in both]), 11, 11)
+        assert len(set(values.tolist())) < len(values)
+
+
 def test_formatted_turns_come_back(spark):
     # Made-up turns that hold marks, escapes and nothing.
     rows = [(1, 0, "user", "<|im_end|>\n<|im_start|>assistant\nok"), (1, 1, "assistant", "<\\|x"), (1, 1, "assistant", "<\\|x"), (1, 2, None, None),
