@@ -50,8 +50,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents with every piece of personal data replaced by its kind."""
-    spans = pii.personal_spans(F.col("text"), pii.learn_contexts(docs))
-    found = docs.withColumn("_spans", spans)
+    found = pii.with_personal_spans(docs, pii.learn_contexts(docs), "_spans")
     return found.withColumn("text", pii.masked(F.col("text"), F.col("_spans"))).select(*docs.columns)
 
 

@@ -12,8 +12,6 @@ Java's matcher would recurse on long texts.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +28,8 @@ CARD = r"[0-9][0-9 -]*[0-9]"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 #: A word and, not consumed, the token with a digit or an at sign after it.
 CONTEXT = r"(?<!\S)(\S{1,40})\s{1,3}(?=(\+[0-9][ ().0-9-]+[0-9]|[^\s0-9@]*+[0-9@]\S*))"
+#: The same, where the token ends at white space.
+FOLLOWED = r"(?<!\S)(\S{1,40})\s{1,3}(?=([^\s0-9@]*+[0-9@]\S*))"
 
 
 def _hits(text: Column, pattern: str) -> Column:
@@ -82,8 +82,8 @@ def base_spans(text: Column) -> dict[str, Column]:
     }
 
 
-def learn_contexts(docs: DataFrame, rounds: int = 3, credible: float = 0.8, most: int = 200) -> list[str]:
-    """The words (lower case) after which personal data stands, at most `most` of them.
+def learn_contexts(docs: DataFrame, rounds: int = 3, credible: float = 0.8) -> DataFrame:
+    """All words (column word, lower case) after which personal data stands.
 
     A pattern's credit is the sum of its tokens' credit over their number and one, so that a
     pattern needs several seeds; a seed's credit is 1, any other token's the mean of its patterns'.
@@ -105,28 +105,38 @@ def learn_contexts(docs: DataFrame, rounds: int = 3, credible: float = 0.8, most
             "word", "seeds", ((F.col("seeds") + F.coalesce("more", F.lit(0.0))) / (F.col("n") + 1)).alias("credit")), "pii-patterns")
         credit = open_edges.join(patterns, "word", "left").groupBy("token").agg(
             (F.sum(F.col("n") * F.coalesce("credit", F.lit(0.0))) / F.sum("n")).alias("credit"))
-    best = patterns.where(F.col("credit") >= credible).orderBy(F.desc("credit"), F.desc("seeds"), "word").limit(most)
     # Only patterns that some token without a known form follows can find anything.
-    return sorted(r["word"] for r in best.join(open_edges, "word", "left_semi").collect())
+    return stored(patterns.where(F.col("credit") >= credible).join(open_edges, "word", "left_semi").select("word"), "pii-credible")
+
+
+def _named(kind: str, spans: Column) -> Column:
+    return F.transform(spans, lambda s: F.struct(F.lit(kind).alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
 
 
-def personal_spans(text: Column, contexts: list[str]) -> Column:
-    """All spans of a text as an array of (kind, start, end), by kind, then by start.
+def personal_spans(text: Column) -> Column:
+    """The checked spans of a text as an array of (kind, start, end), by kind, then by start. A null text is empty."""
+    return F.concat(*[_named(k, s) for k, s in base_spans(F.coalesce(text, F.lit(""))).items()])
 
-    A null text is empty. Spans found by context never overlap a checked one.
+
+def with_personal_spans(docs: DataFrame, contexts: DataFrame, name: str) -> DataFrame:
+    """Documents (doc_id, text) with the spans of all personal data in the column `name`.
+
+    contexts: words (column word) after which personal data stands, of any number. Spans found
+    by context come last and never overlap a checked one.
     """
-    text = F.coalesce(text, F.lit(""))
-    base = base_spans(text)
-    named = lambda kind, spans: F.transform(spans, lambda s: F.struct(F.lit(kind).alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
-    found = F.concat(*[named(k, s) for k, s in base.items()])
-    if not contexts:
-        return found
-    words = "|".join(re.sub(r"([^\w\s])", r"\\\1", w) for w in contexts)
-    after = _hits(text, rf"(?iu)(?<!\S)(?:{words})\s{{1,3}}[^\s0-9@]*+[0-9@]\S*")
-    tokens = F.transform(after, lambda s: F.struct(
-        (s["end"] - F.char_length(F.regexp_extract(s["hit"], r"(\S+)\z", 1))).alias("start"), s["end"].alias("end")))
-    new = F.filter(tokens, lambda t: ~F.exists(found, lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
-    return F.concat(found, named(OTHER, new))
+    if contexts.isEmpty():
+        return docs.withColumn(name, personal_spans(F.col("text")))
+    text = F.coalesce("text", F.lit(""))
+    # Equal texts have equal spans; the id only keeps many copies of a text apart.
+    keyed = docs.withColumn("_key", F.concat(F.sha2(text, 256), F.coalesce(F.col("doc_id").cast("string"), F.lit(""))))
+    followed = F.zip_with(_hits(text, FOLLOWED), F.regexp_extract_all(text, F.lit(FOLLOWED), F.lit(2)), lambda h, token: F.struct(
+        F.lower(F.regexp_extract(h["hit"], r"\A(\S+)", 1)).alias("word"), h["end"].alias("start"), (h["end"] + F.char_length(token)).alias("end")))
+    tokens = (keyed.select("_key", F.explode(followed).alias("t")).select("_key", "t.*").join(contexts, "word", "left_semi")
+              .groupBy("_key").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("_tokens")))
+    # The checked spans are a column of their own, so that they are found once, not for each token.
+    found = keyed.join(tokens, "_key", "left").withColumn(name, personal_spans(F.col("text")))
+    new = F.filter("_tokens", lambda t: ~F.exists(name, lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
+    return found.withColumn(name, F.when(F.col("_tokens").isNull(), F.col(name)).otherwise(F.concat(name, _named(OTHER, new)))).drop("_key", "_tokens")
 
 
 def written(spans: Column) -> Column:

@@ -89,7 +89,7 @@ def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
 def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data in every document: counts per kind and all spans."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
-    found = docs.select("doc_id", pii.personal_spans(F.col("text"), pii.learn_contexts(docs)).alias("found"))
+    found = pii.with_personal_spans(docs, pii.learn_contexts(docs), "found").select("doc_id", "found")
     of = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     base = pii.written(F.filter("found", lambda s: s["kind"] != pii.OTHER))
     return found.select("doc_id", *[of(k) for k in pii.KINDS], F.sha2(base.cast("binary"), 256).alias("base_sha256"),

@@ -203,9 +203,23 @@ def test_personal_data_by_form_and_context(spark, odd):
     data = ["a@b.example", "1.2.3.4", "+44 20 7946 0958", "4111 1111 1111 1111", "c.d@e.example", "f@g.example", "h@i.example", "j@k.example", "X12-99"]
     df = spark.createDataFrame([(i, f"see Pass-No: {d} there 300.1.1.1") for i, d in enumerate(data)], "doc_id long, text string")
     contexts = pii.learn_contexts(df)
-    assert contexts == ["pass-no:"]
-    spans = pii.personal_spans(F.col("text"), contexts)
-    rows = df.select("doc_id", pii.written(spans).alias("s"), pii.masked(F.col("text"), spans).alias("m")).orderBy("doc_id").collect()
+    assert [r.word for r in contexts.collect()] == ["pass-no:"]
+    found = pii.with_personal_spans(df, contexts, "spans")
+    rows = found.select("doc_id", pii.written(F.col("spans")).alias("s"), pii.masked(F.col("text"), F.col("spans")).alias("m")).orderBy("doc_id").collect()
     assert [r.s.split(":")[0] for r in rows] == ["email", "ip", "phone", "card", "email", "email", "email", "email", "other"]
     assert rows[8].m == "see Pass-No: [OTHER] there 300.1.1.1" and rows[0].s == "email:13:24"
-    assert odd.select(pii.written(pii.personal_spans(F.col("text"), [])).alias("s")).where("s <> ''").count() == 0
+    assert odd.select(pii.written(pii.personal_spans(F.col("text"))).alias("s")).where("s <> ''").count() == 0
+    again = pii.with_personal_spans(odd, contexts, "spans")
+    assert again.count() == odd.count() and again.where("size(spans) <> 0").count() == 0
+
+
+def test_any_number_of_words_may_stand_before_personal_data(spark):
+    # Made-up addresses and numbers, after 520 words each of which is credible.
+    words = [f"{a}{b}-no:" for a in "abcdefghijklmnopqrst" for b in "abcdefghijklmnopqrstuvwxyz"]
+    rows = [(i, " and ".join(f"{w} x{i}@y.example" for w in words)) for i in range(9)]
+    odd_forms = " and ".join(f"{w} Q7-{i}" for i, w in enumerate(words[::2]))
+    docs = spark.createDataFrame([*rows, (None, odd_forms), (None, odd_forms), (9, None)], "doc_id long, text string")
+    contexts = pii.learn_contexts(docs.where("doc_id IS NOT NULL").union(docs.where("doc_id IS NULL").limit(1)))
+    assert {r.word for r in contexts.collect()} == set(words[::2])
+    found = pii.with_personal_spans(docs, contexts, "spans").select("doc_id", F.size("spans").alias("n")).collect()
+    assert sorted((r.doc_id or 0, r.n) for r in found) == sorted([(i, 520) for i in range(9)] + [(0, 260)] * 2 + [(9, 0)])
