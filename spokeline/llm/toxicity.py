@@ -6,7 +6,8 @@ vector; the product of two terms' vectors is the weight of their meeting in one
 so that two harmless words may make a toxic pair.
 
 Only the fit sees a sample: at most `per_class` labelled documents of each class, picked by
-a hash of their id. Scoring reads every whole text.
+a hash of their id. The share of toxic documents among all labelled ones corrects its bias.
+Scoring reads every whole text.
 """
 
 from __future__ import annotations
@@ -98,6 +99,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 4000, max_
     sample = (docs.select("doc_id", "text").join(F.broadcast(picked[0].union(picked[1])), "doc_id")
               .groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
               .select("doc_id", "toxic", _terms("text").alias("terms")).persist())
+    labelled = known.join(docs.select("doc_id"), "doc_id", "left_semi").groupBy("toxic").agg(F.count("*").alias("n"))
+    total = {r["toxic"]: r["n"] for r in labelled.collect()}
     size = {r["toxic"]: r["n"] for r in sample.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     n0, n1 = size.get(0, 0), size.get(1, 0)
     held = sample.select("doc_id", "toxic", F.explode("terms").alias("term"))
@@ -120,7 +123,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 4000, max_
         x[i, np.searchsorted(terms, np.asarray(own, dtype=np.int64))] = 1
     if not len(rows):
         return FactorizationMachine(terms, -1.0, np.zeros(0), np.zeros((0, 1)))
-    return fit_machine(x, rows["toxic"].to_numpy(dtype=float), terms)
+    machine = fit_machine(x, rows["toxic"].to_numpy(dtype=float), terms)
+    if n0 and n1:
+        machine.bias += float(np.log(total[1] / total[0]) - np.log(n1 / n0))
+    return machine
 
 
 def toxicity_score(text: Column | str, fm: FactorizationMachine) -> Column:

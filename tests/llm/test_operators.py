@@ -58,6 +58,13 @@ def test_pairs_of_harmless_terms_can_be_toxic():
     assert ((fm.margin(x) > 0) == (y > 0)).all()
 
 
+def test_toxicity_keeps_the_share_of_toxic_documents(spark):
+    docs = spark.createDataFrame([(i, text(i, 60)) for i in range(400)], "doc_id long, text string")
+    labels = docs.select("doc_id", (F.col("doc_id") % 10 == 0).cast("int").alias("toxic"))
+    fm = toxicity.fit_toxicity(docs, labels, per_class=40)  # the texts tell nothing
+    assert abs(docs.select(F.avg(toxicity.toxicity_score("text", fm))).first()[0] - 0.1) < 0.02
+
+
 def test_quality_counts_and_hosts(spark, odd, none):
     assert quality.text_counts("a b\na b\n\n# é*") == (6, 7, 2, 1, 0)
     assert quality.text_counts("1 2 3 4 5 6 7 8 x 1 2 3 4 5 6 7 8")[4] == 16
