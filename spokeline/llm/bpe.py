@@ -10,6 +10,7 @@ long are merged side by side, one tree per row of an array.
 from __future__ import annotations
 
 import base64
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -18,9 +19,13 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from spokeline.llm.storage import text_batches
+
 #: How texts are split before merging: contractions, words, numbers and symbols with the space before them, white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 NONE = np.int64(2**62)
+REMEMBERED_BYTES = 32_000_000
+ENTRY_BYTES = 200  # what a short piece, its ids and their place in a table take
 
 
 class ByteMerger:
@@ -35,7 +40,12 @@ class ByteMerger:
                  for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks}
         self.keys = np.array(sorted(pairs), np.int64)
         self.merged = np.array([pairs[k] for k in self.keys.tolist()], np.int64)
+        self.forget()
+
+    def forget(self) -> None:
+        """Drop the pieces merged so far."""
         self.known: dict[str, bytes] = {}
+        self.room = REMEMBERED_BYTES
 
     def leaf(self, left: np.ndarray, right: np.ndarray, place: np.ndarray, width: int) -> np.ndarray:
         """Rank and place of each pair in one number, which orders by rank, then from the left."""
@@ -85,8 +95,8 @@ class ByteMerger:
 
     def encode(self, texts: list[str], split: regex.Pattern) -> list[np.ndarray]:
         """Token ids of whole texts."""
-        if len(self.known) > 600_000:
-            self.known.clear()
+        if self.room < 0:
+            self.forget()
         pieces = [split.findall(t) for t in texts]
         by_width: dict[int, list[str]] = {}
         for piece in set().union(*pieces) - self.known.keys():
@@ -95,7 +105,9 @@ class ByteMerger:
             step = max(1, 2**19 // width)
             for i in range(0, len(new), step):
                 part = new[i:i + step]
-                self.known.update(zip(part, self.merge([p.encode("utf-8", "replace") for p in part], width)))
+                merged = self.merge([p.encode("utf-8", "replace") for p in part], width)
+                self.known.update(zip(part, merged))
+                self.room -= sum(map(len, part)) + sum(map(len, merged)) + ENTRY_BYTES * len(part)
         return [np.frombuffer(b"".join(map(self.known.__getitem__, own)), "<u4") for own in pieces]
 
 
@@ -111,12 +123,12 @@ def bpe_encode(text: Column | str, ranks: bytes, split: str = SPLIT) -> Column:
     """
 
     @F.pandas_udf("array<int>")
-    def encode(texts: pd.Series) -> pd.Series:
-        merger, pattern, out = _merger(ranks), regex.compile(split), []
-        texts = [t or "" for t in texts]
-        for i in range(0, len(texts), 512):
-            out += merger.encode(texts[i:i + 512], pattern)
-        return pd.Series(out, dtype=object)
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        merger, pattern = _merger(ranks), regex.compile(split)
+        for texts in batches:
+            for part in text_batches(texts):
+                yield pd.Series(merger.encode(part, pattern), dtype=object)
+        merger.forget()  # a reused Python process gives the memory back
 
     return encode.asNondeterministic()(text)
 

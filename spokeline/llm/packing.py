@@ -14,35 +14,42 @@ from __future__ import annotations
 import os
 import re
 from collections import Counter
-from functools import lru_cache
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokeline.llm.storage import stored
+from spokeline.llm.storage import stored, text_batches
 
 
 #: Texts of ASCII and Latin-1 letters, and the parts that the tokenizer encodes one by one, once in lower case.
 PLAIN = re.compile("[\\t-\\r -~À-ÖØ-öø-ÿ]*")
 PARTS = re.compile(r"[a-zß-öø-ÿ]+|[0-9]|'s|'t|'re|'ve|'m|'ll|'d|[^a-z0-9ß-öø-ÿ\s]+")
-REMEMBERED = 500_000
+REMEMBERED_BYTES = 16_000_000
+ENTRY_BYTES = 200  # what a short string, its ids and their place in a table take
 
 
 class Known(dict):
     """Token ids of strings, as little-endian 32-bit numbers, worked out when first asked for."""
 
     def __init__(self, encode):
-        self.encode = encode
+        self.encode, self.room = encode, REMEMBERED_BYTES
 
     def __missing__(self, text):
-        ids = self[text] = np.array(self.encode(text), "<u4").tobytes()
+        ids = np.array(self.encode(text), "<u4").tobytes()
+        self.room -= ENTRY_BYTES + len(text) + len(ids)
+        if self.room < 0:
+            self.clear()
+            self.room = REMEMBERED_BYTES
+        else:
+            self[text] = ids
         return ids
 
 
 class WordIds:
-    """Token ids of whole texts, remembering their parts within a Python process.
+    """Token ids of whole texts, remembering their parts.
 
     A plain text is put together from words, digits and symbols, any other from what stands
     between its white space.
@@ -62,18 +69,10 @@ class WordIds:
         self.words = Known(lambda word: whole.encode(word.decode(), add_special_tokens=False).ids)
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        for known in (self.words, self.parts):
-            if len(known) > REMEMBERED:
-                known.clear()
         return [b"".join(map(self.parts.__getitem__, PARTS.findall(t.lower()))) if PLAIN.fullmatch(t)
                 else b"".join(map(self.words.__getitem__, t.encode("utf-8", "replace").split())) for t in texts]
 
 
-@lru_cache(maxsize=2)
-def _word_ids(model: str) -> WordIds:
-    return WordIds(model)
-
-
 def token_pieces(text: Column | str, model: str, end_id: int, size: int = 4096) -> Column:
     """The token ids of a whole text and an end id, cut into pieces of `size`, each as
     little-endian 32-bit numbers.
@@ -83,18 +82,41 @@ def token_pieces(text: Column | str, model: str, end_id: int, size: int = 4096)
     """
 
     @F.pandas_udf("array<binary>")
-    def cut(texts: pd.Series) -> pd.Series:
-        end, step, out = np.array([end_id], "<u4").tobytes(), 4 * size, []
-        texts = [t or "" for t in texts]
-        for i in range(0, len(texts), 512):
-            for ids in _word_ids(model).encode(texts[i:i + 512]):
-                ids += end
-                out.append([ids[a:a + step] for a in range(0, len(ids), step)])
-        return pd.Series(out, dtype=object)
+    def cut(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        known = WordIds(model)  # of one task, so that a reused Python process gives the memory back
+        end, step = np.array([end_id], "<u4").tobytes(), 4 * size
+        for texts in batches:
+            for part in text_batches(texts):
+                coded = [ids + end for ids in known.encode(part)]
+                yield pd.Series([[ids[a:a + step] for a in range(0, len(ids), step)] for ids in coded], dtype=object)
 
     return cut(text)
 
 
+def inverted(matrix: np.ndarray) -> np.ndarray:
+    """The inverse by elimination, row after row.
+
+    The matrix has a few hundred rows. Numpy's own routine would share them between threads of
+    the driver, which can wait for each other for ever once a model was fitted in the process.
+    """
+    n = len(matrix)
+    both = np.hstack([matrix, np.eye(n)])
+    for i in range(n):
+        top = i + int(np.abs(both[i:, i]).argmax())
+        both[[i, top]] = both[[top, i]]
+        both[i] /= both[i, i]
+        others = both[:, i].copy()
+        others[i] = 0
+        rows = np.flatnonzero(others)
+        both[rows] -= others[rows, None] * both[i]
+    return both[:, n:]
+
+
+def product(matrix: np.ndarray, vector: np.ndarray) -> np.ndarray:
+    """matrix @ vector on one thread."""
+    return (matrix * vector).sum(axis=1)
+
+
 def best_pattern(values: np.ndarray, sizes: np.ndarray, room: int) -> tuple[float, np.ndarray]:
     """The most valuable way to fill a sequence: unbounded knapsack over all fillings."""
     best, last = np.zeros(room + 1), np.full(room + 1, -1)
@@ -128,7 +150,7 @@ def solve_patterns(sizes: np.ndarray, demand: np.ndarray, room: int) -> tuple[np
         worth, column = best_pattern(inverse.sum(axis=0), sizes, room)
         if worth <= 1 + 1e-7:
             break
-        way = inverse @ column
+        way = product(inverse, column)
         ratio = np.where(way > 1e-9, uses / np.where(way > 1e-9, way, 1), np.inf)
         out = int(ratio.argmin())
         patterns[:, out] = column
@@ -139,8 +161,8 @@ def solve_patterns(sizes: np.ndarray, demand: np.ndarray, room: int) -> tuple[np
         inverse -= np.outer(way, row)
         inverse[out] = row
         if turn % 100 == 99:  # rounding errors build up
-            inverse = np.linalg.inv(patterns)
-            uses = np.maximum(inverse @ demand, 0)
+            inverse = inverted(patterns)
+            uses = np.maximum(product(inverse, demand), 0)
     return patterns, uses
 
 
@@ -152,11 +174,11 @@ def packing_plan(histogram: dict[int, int], room: int) -> list[tuple[Counter, in
     demand = np.array([histogram[s] for s in sizes.tolist()], float)
     patterns, uses = solve_patterns(sizes, demand, room)
     times = np.floor(uses + 1e-9)
-    while (over := patterns @ times - demand > 0.5).any():  # only if rounding errors led too far
+    while (over := product(patterns, times) - demand > 0.5).any():  # only if rounding errors led too far
         times = np.where((patterns[over] > 0).any(axis=0), np.maximum(times - 1, 0), times)
     plan = [(Counter({int(s): int(n) for s, n in zip(sizes, p) if n}), int(t)) for p, t in zip(patterns.T, times) if t]
     bins: list[tuple[int, Counter]] = []
-    for size, n in sorted(zip(sizes.tolist(), np.rint(demand - patterns @ times).astype(int).tolist()), reverse=True):
+    for size, n in sorted(zip(sizes.tolist(), np.rint(demand - product(patterns, times)).astype(int).tolist()), reverse=True):
         for _ in range(n):
             fits = [i for i, (left, _) in enumerate(bins) if left >= size]
             if fits:

@@ -1,7 +1,10 @@
-"""Intermediate tables in the cluster's shared folder."""
+"""Intermediate tables in the cluster's shared folder, and texts in bounded batches."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 
 from spokeline.session import new_work_dir
@@ -16,3 +19,16 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     path = new_work_dir(spark, purpose)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def text_batches(texts: pd.Series, chars: int = 2_000_000) -> Iterator[list[str]]:
+    """The texts in order, null ones as empty, in lists of about `chars` characters or one text."""
+    part, size = [], 0
+    for text in texts:
+        part.append(text or "")
+        size += len(part[-1])
+        if size >= chars:
+            yield part
+            part, size = [], 0
+    if part:
+        yield part

@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 
 WORD = re.compile(r"[^\W\d_]+")
 STEM = 4
+REMEMBERED = 100_000  # words of one batch whose terms are kept
 
 
 def hashed_terms(word: str) -> list[int]:
@@ -135,14 +136,14 @@ def toxicity_score(text: Column | str, fm: FactorizationMachine) -> Column:
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
-        known: dict[str, list[int]] = {}
+        known: dict[str, tuple[int, ...]] = {}
 
-        def held(word: str) -> list[int]:
+        def held(word: str) -> tuple[int, ...]:
             found = known.get(word)
             if found is None:
-                if len(known) > 500_000:
+                if len(known) > REMEMBERED:
                     known.clear()
-                found = known[word] = [place[h] for h in hashed_terms(word) if h in place]
+                found = known[word] = tuple([place[h] for h in hashed_terms(word) if h in place])
             return found
 
         margins = np.full(len(texts), fm.bias)

@@ -4,6 +4,7 @@ import hashlib
 import itertools
 import os
 import re
+from collections import Counter
 from pathlib import Path
 
 import numpy as np
@@ -230,3 +231,15 @@ def test_any_number_of_words_may_stand_before_personal_data(spark):
     assert {r.word for r in contexts.collect()} == set(words[::2])
     found = pii.with_personal_spans(docs, contexts, "spans").select("doc_id", F.size("spans").alias("n")).collect()
     assert sorted((r.doc_id or 0, r.n) for r in found) == sorted([(i, 520) for i in range(9)] + [(0, 260)] * 2 + [(9, 0)])
+
+
+def test_packing_ends_after_a_model_was_fitted_in_the_same_process():
+    rng = np.random.default_rng(5)
+    toxicity.fit_machine(rng.integers(0, 2, (4000, 1000)).astype(np.float32), rng.integers(0, 2, 4000).astype(float), np.arange(1000), epochs=1)
+    matrix = rng.integers(0, 5, (249, 249)) + np.eye(249)
+    assert np.allclose(packing.inverted(matrix) @ matrix, np.eye(249), atol=1e-6)
+    histogram = {s: int(n) for s, n in enumerate(rng.integers(0, 400, 257)) if s and n}
+    plan = packing.packing_plan(histogram, 256)
+    held = sum((Counter({s: n * times for s, n in own.items()}) for own, times in plan), Counter())
+    assert held == histogram and all(sum(own.elements()) <= 256 for own, _ in plan)
+    assert sum(times for _, times in plan) <= 1.01 * sum(s * n for s, n in histogram.items()) / 256 + 1
