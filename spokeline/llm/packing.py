@@ -27,7 +27,7 @@ from spokeline.llm.storage import stored, text_batches
 #: Texts of ASCII and Latin-1 letters, and the parts that the tokenizer encodes one by one, once in lower case.
 PLAIN = re.compile("[\\t-\\r -~À-ÖØ-öø-ÿ]*")
 PARTS = re.compile(r"[a-zß-öø-ÿ]+|[0-9]|'s|'t|'re|'ve|'m|'ll|'d|[^a-z0-9ß-öø-ÿ\s]+")
-REMEMBERED_BYTES = 16_000_000
+REMEMBERED_BYTES = 64_000_000
 ENTRY_BYTES = 200  # what a short string, its ids and their place in a table take
 
 

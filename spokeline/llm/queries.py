@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokeline.llm import bpe, chat, packing, passages, pii, pitman_yor, quality, search, simhash, toxicity
+from spokeline.llm import bpe, chat, collocations, contamination, packing, passages, pii, pitman_yor, quality, search, simhash, toxicity
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -99,3 +99,17 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages of 50 words or more that an earlier document has too."""
     return passages.repeated_passages(_table(spark, tables_dir, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 best collocations of every language."""
+    return collocations.collocations(_table(spark, tables_dir, "documents"))
+
+
+def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of every document that stand in test items, and which items those are."""
+    found = contamination.contaminated_spans(_table(spark, tables_dir, "documents").select("doc_id", "text"), _table(spark, tables_dir, "benchmark"))
+    items = F.array_sort(F.array_distinct(F.transform("spans", lambda s: s["item"])))
+    hit = contamination.covered_words(F.col("spans"))
+    return found.select("doc_id", "n_words", hit.alias("n_hit"), F.size(items).cast("long").alias("n_items"),
+                        F.sha2(F.array_join(items, ",").cast("binary"), 256).alias("items_sha256"), (hit > 0).alias("contaminated"))

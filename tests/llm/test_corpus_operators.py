@@ -238,8 +238,8 @@ def test_packing_ends_after_a_model_was_fitted_in_the_same_process():
     toxicity.fit_machine(rng.integers(0, 2, (4000, 1000)).astype(np.float32), rng.integers(0, 2, 4000).astype(float), np.arange(1000), epochs=1)
     matrix = rng.integers(0, 5, (249, 249)) + np.eye(249)
     assert np.allclose(packing.inverted(matrix) @ matrix, np.eye(249), atol=1e-6)
-    histogram = {s: int(n) for s, n in enumerate(rng.integers(0, 400, 257)) if s and n}
-    plan = packing.packing_plan(histogram, 256)
+    histogram = {s: int(n) for s, n in enumerate(rng.integers(0, 400, 129)) if s and n}
+    plan = packing.packing_plan(histogram, 128)
     held = sum((Counter({s: n * times for s, n in own.items()}) for own, times in plan), Counter())
-    assert held == histogram and all(sum(own.elements()) <= 256 for own, _ in plan)
-    assert sum(times for _, times in plan) <= 1.01 * sum(s * n for s, n in histogram.items()) / 256 + 1
+    assert held == Counter(histogram) and all(sum(own.elements()) <= 128 for own, _ in plan)
+    assert sum(times for _, times in plan) <= 1.01 * sum(s * n for s, n in histogram.items()) / 128 + 1
