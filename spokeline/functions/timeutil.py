@@ -75,3 +75,8 @@ def local_to_utc(col: Column, source_tz: str) -> Column:
 def utc_date_of(ts: Column) -> Column:
     """The UTC calendar date of a TIMESTAMP column, whatever the session zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+
+
+def wall_seconds(col: Column) -> Column:
+    """Seconds from 1970-01-01 00:00:00 to a zone-less time, as the clock on the wall counts them."""
+    return (F.unix_date(F.to_date(col)).cast("long") * 86_400 + F.hour(col) * 3600 + F.minute(col) * 60 + F.second(col))
