@@ -1,7 +1,7 @@
 """Incremental curation of the rentals fact, one raw load at a time.
 
-The raw rentals table is read as a stream. Each micro-batch names the loads it carries;
-for each new load t, in order:
+The raw rentals table is read as a stream. Each micro-batch makes the job catch up; for each
+new load t, in order:
 
 1. fold the load's raw records (and only those) into each feed's keyed state, the newest
    typed record per key; this equals deduplicating the whole history up to t, because
@@ -14,17 +14,14 @@ for each new load t, in order:
 
 Each load reads its own raw rows plus the compact state. Progress lives in two places: the
 stream checkpoint (which raw files were read) and the commit log (which loads were merged,
-from how many raw rentals, and on top of which version). A replayed micro-batch finds its
-loads complete and changes nothing. Rows that arrive for a load already merged, late or in
-a second file, send the stream back to the version before that load, from where it merges
-that load and all later ones again. A crash before a commit redoes that load.
+from how many raw rows, and on top of which version). Rows of any feed that arrive for a load
+already merged, late or in a second file, make the stream merge that load and all later ones
+again. A crash before a commit redoes that load.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import time
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -36,74 +33,24 @@ from spokeline.schemas import raw_schema
 from spokeline.session import stable_work_dir
 from spokeline.sources.raw import RawTables
 from spokeline.sources.store import TableStore
+from spokeline.streaming.loads import FEEDS, LoadByLoad
 
-UTC = dt.timezone.utc
-FEEDS = ["stations", "bikes", "users", "rentals"]
 # Layout of the stream's state; bump it when a change makes existing state unreadable,
 # so the default work folder starts fresh instead of resuming incompatible state.
-STATE_FORMAT = "curate-stream-v4"
+STATE_FORMAT = "curate-stream-v5"
 AUDIT_COLUMNS = ["batch_load_time", "rows_merged", "dq_failures", "runtime_ms"]
 
 
-def as_utc(value: dt.datetime | None) -> dt.datetime | None:
-    """PySpark returns timestamps as naive local datetimes; make them aware UTC."""
-    if value is None:
-        return None
-    return value.astimezone(UTC)
+class RentalCuration(LoadByLoad):
+    """The per-load step of the incremental curation."""
 
-
-class RentalCuration:
-    """State and per-load step of the incremental curation."""
-
-    def __init__(self, raw: RawTables, store: TableStore):
-        self.raw = raw
-        self.store = store
-        self.spark = raw.spark
-
-    def committed_loads(self) -> list[int]:
-        return self.store.versions("commits")
-
-    def last_version(self) -> int:
-        done = self.committed_loads()
-        return max(done) if done else 0
-
-    def commits(self) -> list[dict]:
-        """All commits ever made, one per merged load, in order of version."""
-        paths = [self.store.version_path("commits", n) for n in self.committed_loads()]
-        rows = self.spark.read.parquet(*paths).collect() if paths else []
-        return sorted(({**r.asDict(), "batch_load_time": as_utc(r["batch_load_time"])} for r in rows), key=lambda c: c["version"])
-
-    def chain(self, commits: list[dict] | None = None) -> list[dict]:
-        """The commits that the present fact is built from, first to last."""
-        by_version = {c["version"]: c for c in (self.commits() if commits is None else commits)}
-        chain, at = [], max(by_version, default=0)
-        while at:
-            chain.append(by_version[at])
-            at = by_version[at]["parent"]
-        return chain[::-1]
-
-    def fold_feed(self, feed: str, load_time, previous_time, version: int, parent: int) -> DataFrame:
-        rows = v.TYPERS[feed](self.raw.raw(feed, until=load_time, after=previous_time))
-        if parent:
-            rows = rows.unionByName(self.store.read_version(f"latest_{feed}", parent))
-        return self.store.write_version(f"latest_{feed}", v.latest_records(feed, rows), version, replace=True)
-
-    def fold_load(self, load_time, previous_time, version: int, parent: int) -> dict[str, DataFrame]:
-        """Each feed's newest typed record per key after folding in the load's rows.
-
-        The four folds are independent Spark jobs, submitted together so the cluster
-        runs them side by side.
-        """
-        with ThreadPoolExecutor(max_workers=len(FEEDS)) as pool:
-            futures = {feed: pool.submit(self.fold_feed, feed, load_time, previous_time, version, parent)
-                       for feed in FEEDS}
-            return {feed: f.result() for feed, f in futures.items()}
+    load_feeds = ["rentals"]
 
     def process_load(self, load_time, version: int, raw_rows: int, before: dict | None) -> dict:
         """Merge one load on top of the commit `before`; returns its own commit."""
         started = time.monotonic()
         parent = before["version"] if before else 0
-        latest = self.fold_load(load_time, before and before["batch_load_time"], version, parent)
+        latest = self.fold_feeds(FEEDS, load_time, version, before)
         stations = v.label_stations(latest["stations"], load_time)
         bikes = v.label_bikes(latest["bikes"], load_time)
         users = v.label_users(latest["users"], load_time)
@@ -137,24 +84,8 @@ class RentalCuration:
         return commit
 
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Merge the loads of a micro-batch that have rows not merged yet, and all after them."""
-        # One row per load time: a handful of values.
-        named = batch.select("_load_timestamp").distinct()
-        rows = {as_utc(r[0]): r[1] for r in self.raw.raw("rentals").join(F.broadcast(named), "_load_timestamp")
-                .groupBy("_load_timestamp").count().collect()}
-        commits = self.commits()
-        chain = self.chain(commits)
-        merged = {c["batch_load_time"]: c["raw_rows"] for c in chain}
-        # Loads merged before, but not since the stream last went back, are due as well.
-        known = {c["batch_load_time"]: c["raw_rows"] for c in commits} | rows
-        due = [t for t in known if merged.get(t) != known[t]]
-        if not due:
-            return
-        kept = [c for c in chain if c["batch_load_time"] < min(due)]
-        before, version = kept[-1] if kept else None, self.last_version()
-        for t in sorted(t for t in known if t >= min(due)):
-            version += 1
-            before = self.process_load(t, version, known[t], before)
+        """Rentals have arrived: take every load that isn't complete."""
+        self.catch_up()
 
     def fact(self) -> DataFrame:
         n = self.last_version()
@@ -199,6 +130,7 @@ def run_curation(spark: SparkSession, tables_dir: str, work_root: str | None = N
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+    curation.catch_up()  # late rows of riders, bikes and stations start no micro-batch
     return curation
 
 

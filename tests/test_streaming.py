@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from spokeline.plans.curated import FACT_COLUMNS
 from spokeline.sources.raw import RawTables
-from spokeline.streaming.curate import start_curation_stream
+from spokeline.streaming.curate import run_curation, start_curation_stream
 
 
 def _copy_tables(spark, src, dst, loads):
@@ -136,3 +136,21 @@ def test_file_ingest_stream_loads_each_file_once(spark, tmp_path, data_root):
     assert added == {("S1", "stations/a.csv", 1), ("S2", "stations/b.csv", 1)}
     assert second.store.read_appended("quarantine").count() == 1
     assert first is not None
+
+
+def test_bikes_that_arrive_late_change_the_loads_they_belong_to(spark, data_root, tmp_path):
+    src = f"{data_root}/sf0.001"
+    loads = [r[0] for r in spark.read.parquet(f"{src}/raw_rentals.parquet")
+             .select("_load_timestamp").distinct().orderBy("_load_timestamp").limit(3).collect()]
+    for name in ("split", "whole"):
+        _copy_tables(spark, src, f"{tmp_path}/{name}", loads).write.parquet(f"{tmp_path}/{name}/raw_rentals.parquet")
+    bikes = spark.read.parquet(f"{src}/raw_bikes.parquet")
+    second = F.col("_load_timestamp") == loads[1]
+    bikes.filter(~second).write.mode("overwrite").parquet(f"{tmp_path}/split/raw_bikes.parquet")
+    early = run_curation(spark, f"{tmp_path}/split", f"{tmp_path}/work")
+    assert early.last_version() == 3
+    bikes.filter(second).write.mode("append").parquet(f"{tmp_path}/split/raw_bikes.parquet")
+    late = run_curation(spark, f"{tmp_path}/split", f"{tmp_path}/work")
+    assert len(late.chain()) == 3 and late.last_version() == 5  # the first load stays
+    one_run = run_curation(spark, f"{tmp_path}/whole", f"{tmp_path}/other")
+    assert _rows(late.fact()) == _rows(one_run.fact())
