@@ -22,8 +22,11 @@ def mask_columns(df: DataFrame, columns: Iterable[str], role: str,
     return df.withColumns({c: F.lit(mask).cast(df.schema[c].dataType) for c in columns})
 
 
-def rows_matching_role(df: DataFrame, column: str, role: str) -> DataFrame:
-    """Rows whose `column` equals the role name exactly; NULL never matches."""
+def rows_matching_role(df: DataFrame, column: str, role: str, bypass: Iterable[str] = ()) -> DataFrame:
+    """Rows whose `column` equals the role name exactly; NULL never matches. Roles in `bypass`
+    see every row."""
+    if role in set(bypass):
+        return df
     return df.filter(F.col(column) == F.lit(role))
 
 

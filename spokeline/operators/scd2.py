@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 
 def scd2_from_states(states: DataFrame, key: str, tracked: Sequence[str],
-                     step_col: str = "step_date", order_col: str | None = None) -> DataFrame:
+                     step_col: str = "step_date", order_col: str | None = None,
+                     null_safe: bool = False) -> DataFrame:
     """History rows from each key's state at each load where it may have changed.
 
     `states` has one row per (key, load) with the load's date in `step_col` and the key's
@@ -17,7 +18,7 @@ def scd2_from_states(states: DataFrame, key: str, tracked: Sequence[str],
     those of one day, or by date if it is not given. The first state opens a row; a later state opens a
     new row (closing the current one on that date) when, for some tracked column, both
     the current row's value and the new value are non-NULL and differ. A change to or
-    from NULL is not a change.
+    from NULL is a change only if `null_safe` says so.
 
     The fold runs per key over at most one element per load with Spark's `aggregate`
     higher-order function, so it stays inside the JVM and needs no Python.
@@ -31,7 +32,8 @@ def scd2_from_states(states: DataFrame, key: str, tracked: Sequence[str],
         cur = F.try_element_at(acc["opens"], F.lit(-1))
         changed = F.size(acc["opens"]) == 0
         for c in tracked:
-            changed = changed | (x[c].isNotNull() & cur[c].isNotNull() & (x[c] != cur[c]))
+            differs = ~x[c].eqNullSafe(cur[c])
+            changed = changed | (differs if null_safe else differs & x[c].isNotNull() & cur[c].isNotNull())
         return F.struct(F.when(changed, F.concat(acc["opens"], F.array(x))).otherwise(acc["opens"]).alias("opens"))
 
     opens = states.groupBy(key).agg(F.aggregate(seq, init, step)["opens"].alias("opens"))

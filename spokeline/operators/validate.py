@@ -67,29 +67,35 @@ def type_stations(raw: DataFrame) -> DataFrame:
     ).withColumn("capacity", F.when(F.col("capacity") >= 0, F.col("capacity")))
 
 
-def label_stations(latest: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Quality labels on the newest record per station."""
+def label_stations(latest: DataFrame, as_of=DEFAULT_AS_OF, check_geo_range: bool = False, extras: tuple = ()) -> DataFrame:
+    """Quality labels on the newest record per station.
+
+    With `check_geo_range`, a latitude or longitude that no place has counts as missing.
+    extras: further columns of the records to keep, here and for the other feeds.
+    """
+    if check_geo_range:
+        latest = latest.withColumns({c: F.when(F.abs(c) <= limit, F.col(c)) for c, limit in (("latitude", 90), ("longitude", 180))})
     labelled = apply_dq_rules(latest, [
         ("MISSING_ID", F.col("station_id").isNull()),
         ("MISSING_NAME", F.col("station_name").isNull()),
         ("INVALID_GEO", F.col("latitude").isNull() | F.col("longitude").isNull()),
         ("INVALID_CAPACITY", F.col("capacity").isNull()),
     ])
-    return labelled.withColumn("validated_at", instant_lit(as_of)).select(STATION_COLUMNS)
+    return labelled.withColumn("validated_at", instant_lit(as_of)).select(*STATION_COLUMNS, *extras)
 
 
-def validate_stations(raw: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return label_stations(latest_records("stations", type_stations(raw)), as_of)
+def validate_stations(raw: DataFrame, as_of=DEFAULT_AS_OF, check_geo_range: bool = False) -> DataFrame:
+    return label_stations(latest_records("stations", type_stations(raw)), as_of, check_geo_range)
 
 
-def type_bikes(raw: DataFrame) -> DataFrame:
-    """Parsed bike fields plus lineage, before deduplication."""
+def type_bikes(raw: DataFrame, types=clean.BIKE_TYPE, statuses=clean.BIKE_STATUS) -> DataFrame:
+    """Parsed bike fields plus lineage, before deduplication. types and statuses are vocabularies."""
     odometer = parse.to_double(F.col("odometer_km"))
     battery = parse.to_double(F.col("battery_level"))
     return raw.select(
         "bike_id",
-        clean.standardize(F.col("bike_type"), clean.BIKE_TYPE, "UNKNOWN", trim=True).alias("bike_type"),
-        clean.standardize(F.col("status"), clean.BIKE_STATUS, "UNKNOWN").alias("status"),
+        clean.standardize(F.col("bike_type"), types, "UNKNOWN", trim=True).alias("bike_type"),
+        clean.standardize(F.col("status"), statuses, "UNKNOWN").alias("status"),
         parse.to_date(F.col("purchase_date")).alias("purchase_date"),
         parse.to_date(F.col("last_service_date")).alias("last_service_date"),
         F.when(odometer >= 0, odometer).alias("odometer_km"),
@@ -99,7 +105,7 @@ def type_bikes(raw: DataFrame) -> DataFrame:
     )
 
 
-def label_bikes(latest: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+def label_bikes(latest: DataFrame, as_of=DEFAULT_AS_OF, extras: tuple = ()) -> DataFrame:
     """Quality labels and maintenance flags on the newest record per bike."""
     ebike = F.col("bike_type") == F.lit("EBIKE")
     labelled = apply_dq_rules(latest, [
@@ -117,11 +123,11 @@ def label_bikes(latest: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
         "firmware_issue_flag": parse.flag(
             F.col("firmware_version").isNull() | (F.trim("firmware_version") == F.lit(""))),
         "validated_at": instant_lit(as_of),
-    }).select(BIKE_COLUMNS)
+    }).select(*BIKE_COLUMNS, *extras)
 
 
-def validate_bikes(raw: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return label_bikes(latest_records("bikes", type_bikes(raw)), as_of)
+def validate_bikes(raw: DataFrame, as_of=DEFAULT_AS_OF, types=clean.BIKE_TYPE, statuses=clean.BIKE_STATUS) -> DataFrame:
+    return label_bikes(latest_records("bikes", type_bikes(raw, types, statuses)), as_of)
 
 
 def type_users(raw: DataFrame) -> DataFrame:
@@ -142,7 +148,7 @@ def type_users(raw: DataFrame) -> DataFrame:
     )
 
 
-def label_users(latest: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+def label_users(latest: DataFrame, as_of=DEFAULT_AS_OF, extras: tuple = ()) -> DataFrame:
     """Age, quality labels and flags on the newest record per rider (age depends on as_of)."""
     with_age = latest.withColumn(
         "age", (F.year(date_lit(as_of)) - F.year("dob")).cast("int"))
@@ -159,7 +165,7 @@ def label_users(latest: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
         "corporate_user_flag": parse.flag(F.col("corporate_id").isNotNull()),
         "student_flag": parse.flag(F.col("is_student")),
         "validated_at": instant_lit(as_of),
-    }).select(USER_COLUMNS)
+    }).select(*USER_COLUMNS, *extras)
 
 
 def validate_users(raw: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -225,7 +231,7 @@ def require_parents(rentals: DataFrame, users: DataFrame, bikes: DataFrame,
     return out
 
 
-def label_rentals(kept: DataFrame, as_of=DEFAULT_AS_OF, keep_extras: bool = False) -> DataFrame:
+def label_rentals(kept: DataFrame, as_of=DEFAULT_AS_OF, keep_extras: bool = False, extras: tuple = ()) -> DataFrame:
     """Speed, trip flags and status on rentals that passed the parent check."""
     dur = F.col("duration_sec")
     speed = F.when(dur > 0, F.col("distance_km") / (dur / F.lit(3600.0)))
@@ -238,7 +244,7 @@ def label_rentals(kept: DataFrame, as_of=DEFAULT_AS_OF, keep_extras: bool = Fals
         ("NEGATIVE_DURATION", dur < 0),
         ("NEGATIVE_DISTANCE", F.col("distance_km") < 0),
     ], reason_col=None).withColumn("validated_at", instant_lit(as_of))
-    cols = RENTAL_COLUMNS + (RENTAL_EXTRAS if keep_extras else [])
+    cols = [*RENTAL_COLUMNS, *(RENTAL_EXTRAS if keep_extras else []), *extras]
     return out.select(cols)
 
 

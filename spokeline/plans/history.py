@@ -44,16 +44,17 @@ def user_states_per_load(raw_users: DataFrame) -> DataFrame:
              F.col("best")["city"].alias("city"))
 
 
-def user_history(raw_users: DataFrame) -> DataFrame:
-    """Type-2 history of each rider's email and city, one current row per rider."""
+def user_history(raw_users: DataFrame, null_safe: bool = False) -> DataFrame:
+    """Type-2 history of each rider's email and city, one current row per rider. Whether a value
+    that appears or vanishes is a change is up to `null_safe`."""
     return scd2_from_states(user_states_per_load(raw_users), "user_id", ["email", "city"],
-                            order_col="_load_timestamp").select(
+                            order_col="_load_timestamp", null_safe=null_safe).select(
         HISTORY_COLUMNS)
 
 
-def history_as_seen_by(history: DataFrame, role: str) -> DataFrame:
-    """Rows for the role's city only; email clear only for the admin role."""
-    return mask_columns(rows_matching_role(history, "city", role), ["email"], role)
+def history_as_seen_by(history: DataFrame, role: str, bypass: tuple[str, ...] = ()) -> DataFrame:
+    """Rows for the role's city only, all for roles in `bypass`; email clear only for the admin role."""
+    return mask_columns(rows_matching_role(history, "city", role, bypass), ["email"], role)
 
 
 def attach_history(fact: DataFrame, history: DataFrame) -> DataFrame:
