@@ -7,9 +7,9 @@ two texts share for that length, they share a mark in it.
 
 Each mark is compared with the first document that has it, so that a passage in thousands of
 documents costs thousands of comparisons, not their square. That first document may share
-the mark only. Around shared marks, texts are therefore also looked up by every run of the
-least passage length, whose first document has that whole passage, and by pairs of marks,
-which lie on both sides of a changed word. Where any of them meet, the shingles themselves
+the mark only. Around shared marks, texts are therefore also looked up by compact windows, whose
+min-hash signatures stand for whole passages of the least length, and by pairs of marks, which
+lie on both sides of a changed word. Where any of them meet, the shingles themselves
 are compared.
 """
 
@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from spokeline.llm.storage import stored
 
 SHINGLE = 5
+SIGNATURE = 8  # hash functions of a signature
 BREAK = 4  # shingles that a changed, added or missing word breaks at least
 BLOCK_CHARS = 8_000_000
 RUNS = "value long, doc_id long, at int"
@@ -97,6 +98,23 @@ def _marks(run: int, near: int):
     return marks
 
 
+def compact_windows(hashes: np.ndarray, least: int, near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Signatures of runs of `least` shingles and where each begins to hold.
+
+    A signature joins the smallest value of the run under several hash functions. Each smallest
+    value is the root of a subtree in the Cartesian tree of all values, and neighbouring runs have
+    it in common, so that one row stands for all runs with the same signature: a few for every ten
+    words. Only runs that begin where `near` holds are of interest.
+    """
+    joint = np.zeros(len(near), np.uint64)
+    for i in range(SIGNATURE):
+        joint = _mix(joint, slide(_mix(hashes, np.uint64(i)), least, np.minimum))
+    begins = near.copy()
+    begins[1:] &= (joint[1:] != joint[:-1]) | ~near[:-1]
+    at = np.flatnonzero(begins)
+    return joint[at], at
+
+
 def _runs_at_marks(text: str, marks: np.ndarray, run: int, least: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes and places of the runs of `least` shingles that hold a mark, and of pairs of marks in one run."""
     hashes = shingles([text])[0]
@@ -107,8 +125,8 @@ def _runs_at_marks(text: str, marks: np.ndarray, run: int, least: int) -> tuple[
     around = np.zeros(len(hashes) + 1, np.int64)
     np.add.at(around, np.maximum(marks - least + run, 0), 1)
     np.add.at(around, marks + 1, -1)
-    at = np.flatnonzero(np.cumsum(around)[:len(hashes) - least + 1])
-    found = [(slide(hashes, least, _mix)[at], at)]
+    near = np.cumsum(around)[:len(hashes) - least + 1] > 0
+    found = [compact_windows(hashes, least, near)]
     values = slide(hashes, run, _mix)[marks]
     for step in range(1, len(marks)):
         apart = marks[step:] - marks[:-step]
@@ -137,6 +155,15 @@ def _best_stretch(same: np.ndarray, cost: float) -> tuple[int, int]:
     return int(total[:end + 1].argmin()), end
 
 
+def _longest_stretch(same: np.ndarray, share: float) -> tuple[int, int]:
+    """The longest stretch with this share of shingles in common, from the first to the last of them."""
+    total = np.concatenate([[0.0], np.cumsum(same - share)])
+    starts = np.searchsorted(-np.minimum.accumulate(total), -total - 1e-9)
+    end = int((np.arange(len(total)) - starts).argmax())
+    held = starts[end] + np.flatnonzero(same[starts[end]:end])
+    return (int(held[0]), int(held[-1]) + 1) if len(held) else (0, 0)
+
+
 def common_stretches(own: np.ndarray, other: np.ndarray, least: int, similarity: float) -> list[tuple[int, int]]:
     """Stretches of `own` of at least `least` shingles that resemble `other`.
 
@@ -153,7 +180,7 @@ def common_stretches(own: np.ndarray, other: np.ndarray, least: int, similarity:
             continue
         start, end = _best_stretch(same[a:b], 2.0)
         if end - start < least or same[a + start:a + end].mean() < share:
-            start, end = _best_stretch(same[a:b], share / (1 - share))
+            start, end = _longest_stretch(same[a:b], share)
         if end - start >= least:
             found.append((a + start, a + end))
         if end > start:
