@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokeline.llm.storage import stored
+from spokeline.llm.storage import briefly_stored, stored
 
 SHINGLE = 5
 SIGNATURE = 8  # hash functions of a signature
@@ -191,9 +191,11 @@ def common_stretches(own: np.ndarray, other: np.ndarray, least: int, similarity:
 def _shared(runs: DataFrame) -> DataFrame:
     """The runs that several documents have, with the first of these."""
     # A value may belong to most documents. Each step is written, so that joins can split it.
-    values = stored(runs.groupBy("value").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"))
-                    .where("last > first_doc_id").select("value", "first_doc_id"), "passage-values")
-    return stored(runs.join(values, "value"), "passage-candidates")
+    with briefly_stored(runs, "passage-runs") as every:
+        first = (every.groupBy("value").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"))
+                 .where("last > first_doc_id").select("value", "first_doc_id"))
+        with briefly_stored(first, "passage-values") as values:
+            return stored(every.join(values, "value"), "passage-candidates")
 
 
 def _with_first(shared: DataFrame) -> DataFrame:
@@ -214,9 +216,9 @@ def repeated_passages(docs: DataFrame, words: int = 50, similarity: float = 0.8)
     texts = docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull()).select(F.col("doc_id").cast("long"), "text")
     whole = unbroken(least, similarity)
     run = (whole + 1) // 2
-    marks = _shared(stored(texts.mapInPandas(_marks(run, whole - run + 1), RUNS), "passage-marks"))
+    marks = _shared(texts.mapInPandas(_marks(run, whole - run + 1), RUNS))
     held = texts.join(marks.groupBy("doc_id").agg(F.collect_list("at").alias("marks")), "doc_id")
-    around = _shared(stored(held.mapInPandas(_passages_at_marks(run, least), RUNS), "passage-runs"))
+    around = _shared(held.mapInPandas(_passages_at_marks(run, least), RUNS))
     pairs = (_with_first(marks).union(_with_first(around)).groupBy("doc_id", "first_doc_id", "shift")
              .agg((F.min("at") - least).alias("left"), (F.max("at") + 2 * least).alias("right")))
     # Stretches on a coarse grid with a margin, so that the same passage of a first document is cut out once.
