@@ -86,14 +86,37 @@ def _terms(texts: pd.Series) -> pd.Series:
     return texts.map(lambda t: sorted({h for w in set(WORD.findall((t or "").lower())) for h in hashed_terms(w)}))
 
 
+def telling_pairs(x: np.ndarray, toxic: np.ndarray, least_z: float, block: int = 256) -> np.ndarray:
+    """Which columns tell the classes apart only together with another one.
+
+    Both terms of such a pair matter where the other one is present: among the documents with
+    one of them, the share of toxic ones differs by whether they hold the other one too.
+    """
+    found = np.zeros(x.shape[1], dtype=bool)
+    bad = x[toxic > 0]
+    n, t = x.sum(axis=0, dtype=float), bad.sum(axis=0, dtype=float)
+    share = t / np.maximum(n, 1)
+    spread = share * (1 - share)
+    for a in range(0, x.shape[1], block):
+        rows = slice(a, a + block)
+        both, both_bad = x[:, rows].T @ x, bad[:, rows].T @ bad
+        by_row = np.abs(both_bad - both * share[rows, None]) / np.sqrt(spread[rows, None] * both * (1 - both / np.maximum(n[rows, None], 1)) + 1)
+        by_column = np.abs(both_bad - both * share) / np.sqrt(spread * both * (1 - both / np.maximum(n, 1)) + 1)
+        pairs = np.minimum(by_row, by_column) >= least_z
+        found |= pairs.any(axis=0)
+        found[rows] |= pairs.any(axis=1)
+    return found
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 4000, max_terms: int = 2048,
-                 least_z: float = 4.0) -> FactorizationMachine:
+                 least_z: float = 4.0, least_pair_z: float = 7.0) -> FactorizationMachine:
     """Learn from documents (doc_id, text) with labels (doc_id, toxic).
 
     A document labelled twice is toxic if any label says so; null labels and labels without
-    a document are left out. The driver receives the `max_terms` terms that differ most
-    between the classes, by at least `least_z` standard errors, and which sampled documents
-    hold them.
+    a document are left out. The machine learns the `max_terms` terms that differ most between
+    the classes, by at least `least_z` standard errors, and those of the `max_terms` most
+    frequent ones that differ by `least_pair_z` in pairs. The driver receives which sampled
+    documents hold them.
     """
     known = labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     picked = [known.where(F.col("toxic") == c).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class) for c in (0, 1)]
@@ -108,10 +131,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 4000, max_
     share = (F.col("df1") + F.col("df0")) / F.lit(float(n0 + n1 or 1))
     z = F.abs(F.col("df1") / F.lit(float(n1 or 1)) - F.col("df0") / F.lit(float(n0 or 1))) / F.sqrt(
         share * (1.0 - share) * F.lit(1 / (n0 or 1) + 1 / (n1 or 1)) + F.lit(1e-12))
-    best = (held.groupBy("term").agg(F.sum("toxic").alias("df1"), F.sum(1 - F.col("toxic")).alias("df0"))
-            .where((F.col("df1") + F.col("df0") >= 3) & (share < 1)).withColumn("z", z).where(F.col("z") >= least_z)
-            .orderBy(F.desc("z"), "term").limit(max_terms).select("term"))
-    terms = np.sort(np.array([r["term"] for r in best.collect()], dtype=np.int64))
+    counted = (held.groupBy("term").agg(F.sum("toxic").alias("df1"), F.sum(1 - F.col("toxic")).alias("df0"))
+               .where((F.col("df1") + F.col("df0") >= 3) & (share < 1)).withColumn("z", z).persist())
+    best = counted.where(F.col("z") >= least_z).orderBy(F.desc("z"), "term").limit(max_terms)
+    frequent = counted.where(F.col("df1") + F.col("df0") >= least_pair_z**2).orderBy(F.desc(F.col("df1") + F.col("df0")), "term").limit(max_terms)
+    alone = np.array([r["term"] for r in best.collect()], dtype=np.int64)
+    terms = np.union1d(alone, np.array([r["term"] for r in frequent.collect()], dtype=np.int64))
+    counted.unpersist()
 
     @F.pandas_udf("array<bigint>")
     def chosen(held: pd.Series) -> pd.Series:
@@ -123,8 +149,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 4000, max_
     for i, own in enumerate(rows["terms"]):
         x[i, np.searchsorted(terms, np.asarray(own, dtype=np.int64))] = 1
     if not len(rows):
-        return FactorizationMachine(terms, -1.0, np.zeros(0), np.zeros((0, 1)))
-    machine = fit_machine(x, rows["toxic"].to_numpy(dtype=float), terms)
+        return FactorizationMachine(terms[:0], -1.0, np.zeros(0), np.zeros((0, 1)))
+    toxic = rows["toxic"].to_numpy(dtype=float)
+    told = np.isin(terms, alone) | telling_pairs(x, toxic, least_pair_z)
+    machine = fit_machine(x[:, told], toxic, terms[told])
     if n0 and n1:
         machine.bias += float(np.log(total[1] / total[0]) - np.log(n1 / n0))
     return machine

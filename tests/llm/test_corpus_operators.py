@@ -59,6 +59,15 @@ def test_pairs_of_harmless_terms_can_be_toxic():
     assert ((fm.margin(x) > 0) == (y > 0)).all()
 
 
+def test_toxicity_finds_harmless_pairs_among_many_words(spark):
+    # Made-up words: a text is toxic if it holds exactly one of the two.
+    said = lambda i: text(i, 40) + " blorp" * (i % 2) + " quint" * (i // 2 % 2)
+    docs = spark.createDataFrame([(i, said(i), int(i % 4 in (1, 2))) for i in range(2400)], "doc_id long, text string, toxic int")
+    fm = toxicity.fit_toxicity(docs.where("doc_id < 2000"), docs.select("doc_id", "toxic"))
+    right = (toxicity.toxicity_score("text", fm) >= 0.5) == (F.col("toxic") == 1)
+    assert docs.where("doc_id >= 2000").select(F.avg(right.cast("int"))).first()[0] >= 0.95
+
+
 def test_toxicity_keeps_the_share_of_toxic_documents(spark):
     docs = spark.createDataFrame([(i, text(i, 60)) for i in range(400)], "doc_id long, text string")
     labels = docs.select("doc_id", (F.col("doc_id") % 10 == 0).cast("int").alias("toxic"))
