@@ -29,7 +29,7 @@ from spokeline.llm.storage import briefly_stored, stored
 SHINGLE = 5
 SIGNATURE = 8  # hash functions of a signature
 BREAK = 4  # shingles that a changed, added or missing word breaks at least
-BLOCK_CHARS = 3_000_000
+BLOCK_CHARS = 1_000_000
 RUNS = "value long, doc_id long, at int"
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
