@@ -18,23 +18,16 @@ UNTOUCHED = ["user_id", "bike_id", "start_station_id", "end_station_id", "start_
 OVERWRITTEN = [c for c in FULL_UPDATE if c != "ingestion_ts"]
 
 
-def revenue_changes(changes: DataFrame, fact: DataFrame | None) -> DataFrame:
-    """What a batch of changes does to each ride month of the fact before it.
+def revenue_changes(rentals: DataFrame) -> DataFrame:
+    """What the change feed of each load, `since`, does to each ride month of the fact before it.
 
     A known rental keeps its start and status and changes its price only, as in the merge.
     """
-    columns = ["start_time", "dq_status", "price"]
-    new = changes.select("rental_id", *columns)
-    if fact is None:
-        rows = new.withColumns({"known": F.lit(False), "old_price": F.lit(None).cast("double")})
-    else:
-        old = fact.select("rental_id", *[F.col(c).alias(f"old_{c}") for c in columns], F.lit(True).alias("known"))
-        rows = new.join(old, "rental_id", "left").withColumn("known", F.col("known").isNotNull()).withColumns(
-            {c: F.when(F.col("known"), F.col(f"old_{c}")).otherwise(F.col(c)) for c in columns[:2]})
+    rows = rentals.filter("merged").select("since", "known", "old_price", "fact.start_time", "fact.dq_status", "fact.price")
     repriced = F.col("known") & ~F.col("price").eqNullSafe(F.col("old_price"))
     total = lambda c: F.coalesce(F.sum(money(F.col(c))), F.lit(0))
     return (rows.filter((F.col("dq_status") == "VALID") & F.col("start_time").isNotNull())
-            .groupBy(F.trunc("start_time", "month").alias("month"))
+            .groupBy("since", F.trunc("start_time", "month").alias("month"))
             .agg(F.count_if(~F.col("known")).alias("new_rentals"), F.count_if(repriced).alias("repriced_rentals"),
                  (total("price") - total("old_price")).cast("decimal(38,6)").alias("revenue"),
                  (F.count(money(F.col("price"))) - F.count(money(F.col("old_price")))).alias("priced")))
@@ -43,20 +36,18 @@ def revenue_changes(changes: DataFrame, fact: DataFrame | None) -> DataFrame:
 def revenue_restatements(spark: SparkSession, tables_dir: str, work_root: str | None = None) -> DataFrame:
     """After each load, the revenue then known for every ride month.
 
-    Only a load's changes are compared with the fact before it; the months' totals add up from
-    these. What a load changed is kept next to the fact, so that a later run adds new loads only.
+    Only a load's changes are looked at; the months' totals add up from these. What the loads of
+    a run changed is kept next to the fact, so that a later run adds new loads only.
     """
     curation = run_curation(spark, tables_dir, work_root)
     store, chain = curation.store, curation.chain()
     if not chain:
         return spark.createDataFrame([], "load_time timestamp, month date, rentals bigint, revenue double, new_rentals bigint, repriced_rentals bigint")
-    reported = set(store.versions("revenue_changes"))
-    for commit in chain:
-        if commit["version"] not in reported:
-            fact = store.read_version("rentals_final", commit["parent"]) if commit["parent"] else None
-            found = revenue_changes(store.read_version("rentals_changes", commit["version"]), fact)
-            store.write_version("revenue_changes", found.withColumn("changed_at", instant_lit(commit["batch_load_time"])), commit["version"])
-    history = spark.read.parquet(*[store.version_path("revenue_changes", c["version"]) for c in chain])
+    runs = curation.committed_runs()
+    for run in set(runs) - set(store.versions("revenue_changes")):
+        store.write_version("revenue_changes", revenue_changes(store.history("rentals", run)).coalesce(1), run)
+    loads = spark.createDataFrame([(c["version"], c["batch_load_time"]) for c in chain], "since int, changed_at timestamp")
+    history = spark.read.parquet(*[store.version_path("revenue_changes", n) for n in runs]).join(F.broadcast(loads), "since")
     return revenue_by_load(history, F.array(*[instant_lit(c["batch_load_time"]) for c in chain]))
 
 

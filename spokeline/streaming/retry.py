@@ -2,75 +2,60 @@
 
 A rental whose parents are missing or invalid can't enter the curated fact. It is kept as it
 came, and looked at again with every later load of any feed, until all three are valid. So each
-load costs its own rows, the rentals still waiting and a look at the keys of the fact, never a
-rebuild. Per load, one table holds what became of the rentals that it decided on or left waiting.
+run costs the rows of its loads, the rentals still waiting and a look at the keys of the fact,
+never a rebuild. One table holds what became of the rentals that a run decided on or left waiting.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spokeline.functions.timeutil import instant_lit
 from spokeline.operators import validate as v
-from spokeline.operators.quality import valid_only
-from spokeline.plans.curated import FACT_COLUMNS, upsert_rentals
+from spokeline.operators.anomaly import apply_anomaly_rules
+from spokeline.plans.curated import FACT_COLUMNS
 from spokeline.plans.layers import raw_tables
 from spokeline.session import stable_work_dir
-from spokeline.sources.store import TableStore
-from spokeline.streaming.loads import LoadByLoad
-
-PARENTS = {"USER": ("users", "user_id", "user_id"), "BIKE": ("bikes", "bike_id", "bike_id"), "START_STATION": ("stations", "start_station_id", "station_id")}
-LABELS = {"users": v.label_users, "bikes": v.label_bikes, "stations": v.label_stations}
-
-
-def missing_parents(rentals: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
-    """Rentals with `missing`: which of USER, BIKE and START_STATION have no VALID row."""
-    absent: list[Column] = []
-    for name, (feed, column, key) in PARENTS.items():
-        valid = valid_only(parents[feed]).select(F.col(key).alias(f"_{name}"))
-        rentals = rentals.join(valid, F.col(column) == F.col(f"_{name}"), "left")
-        absent.append(F.when(F.col(f"_{name}").isNull(), F.lit(name)))
-    return rentals.withColumn("missing", F.array_compact(F.array(*absent))).drop(*[f"_{name}" for name in PARENTS])
+from spokeline.streaming.loads import LoadByLoad, Loads, LoadStore, newest_records, with_missing_parents
 
 
 class WaitingRentals(LoadByLoad):
     """Rentals by what became of them, load by load.
 
-    The table `decided` of a load holds rentals in the fact from then on (`entered`) and those
-    that still wait, each with the load it first came with and the parents it lacked then.
+    The table `decided` holds rentals from the load on at which they entered the fact (`entered`),
+    and before that, while they wait. Each has the load it first came with and the parents it
+    lacked then.
     """
 
-    def entered(self, chain: list[dict]) -> DataFrame | None:
+    def entered(self, chain: list[dict]) -> DataFrame:
         """All rentals that have entered the fact."""
-        parts = [self.store.version_path("decided", c["version"]) for c in chain]
-        return self.spark.read.parquet(*parts).filter("entered") if parts else None
-
-    def process_load(self, load_time, version: int, raw_rows: int, before: dict | None) -> dict:
-        latest = self.fold_feeds(["stations", "bikes", "users"], load_time, version, before)
-        parents = {feed: LABELS[feed](rows, load_time) for feed, rows in latest.items()}
-        came = v.type_rentals(self.raw.rentals(until=load_time, after=before and before["batch_load_time"])).filter(F.col("rental_id").isNotNull())
-        rows = came.withColumns({"first_load": instant_lit(load_time), "missing_parents": F.lit(None).cast("array<string>")})
-        if before:
-            chain = [c for c in self.chain() if c["version"] <= before["version"]]
+        versions = [c["version"] for c in chain]
+        runs = {min(n for n in self.committed_runs() if n >= version) for version in versions}
+        parts = self.spark.read.parquet(*[self.store.version_path("decided", n) for n in sorted(runs)])
+        return parts.filter(F.col("entered") & F.col("since").isin(versions))
+
+    def process_loads(self, loads: Loads) -> dict[int, dict]:
+        turns = self.parent_turns(loads)
+        rows = self.typed("rentals", loads).filter(F.col("rental_id").isNotNull()).withColumns(
+            {"first_load": F.lit(None).cast("timestamp"), "missing_parents": F.lit(None).cast("array<string>")})
+        if loads.before:
+            chain = [c for c in self.chain() if c["version"] <= loads.before["version"]]
             rows = rows.join(self.entered(chain).select("rental_id"), "rental_id", "left_anti")
-            waiting = self.store.read_version("decided", before["version"]).filter("NOT entered")
+            waiting = self.store.read_version("decided", loads.before["version"]).filter("NOT entered").withColumn("since", F.lit(loads.base))
             rows = rows.unionByName(waiting.select(rows.columns))
         # A waiting rental may have come again with other parents: its newest record counts.
-        own = Window.partitionBy("rental_id")
-        rows = v.latest_records("rentals", rows.withColumns({
-            "first_load": F.min("first_load").over(own), "missing_parents": F.max("missing_parents").over(own)}))
-        checked = missing_parents(rows, parents)
+        checked = with_missing_parents(newest_records("rentals", rows), turns)
+        own = Window.partitionBy("rental_id").orderBy("since")
+        so_far = own.rowsBetween(Window.unboundedPreceding, 0)
+        at = loads.time_of(F.col("since"))
         decided = checked.withColumns({
-            "entered": F.size("missing") == 0, "decided_at": instant_lit(load_time),
-            "missing_parents": F.coalesce("missing_parents", "missing")}).drop("missing")
-        self.store.write_version("decided", decided, version, replace=True)
-        commit = {"version": version, "parent": before["version"] if before else 0, "batch_load_time": load_time, "raw_rows": raw_rows}
-        self.store.write_version("commits", self.spark.createDataFrame(
-            [tuple(commit.values())], "version long, parent long, batch_load_time timestamp, raw_rows long"), version, replace=True)
-        return commit
+            "first_load": F.first(F.coalesce("first_load", at)).over(so_far),
+            "missing_parents": F.first(F.coalesce("missing_parents", "missing")).over(so_far),
+            "entered": F.size("missing") == 0, "decided_at": at,
+            "done": F.coalesce(F.max(F.size("missing") == 0).over(own.rowsBetween(Window.unboundedPreceding, -1)), F.lit(False))})
+        decided = decided.filter("NOT done").drop("done", "missing").withColumn("until", F.lead("since").over(own))
+        self.store.write_version("decided", decided, loads.last, replace=True)
+        return {n: {} for n in range(loads.base + 1, loads.last + 1)}
 
     def report(self) -> DataFrame:
         """One row per rental that ever waited; recovered_at is null while it does."""
@@ -84,15 +69,13 @@ class WaitingRentals(LoadByLoad):
 
     def fact(self) -> DataFrame:
         """The curated fact of all rentals as they entered it, recovered ones included."""
-        parts = [self.store.read_version("decided", c["version"]).filter("entered") for c in self.chain()]
-        times = [c["batch_load_time"] for c in self.chain()]
-        facts = [upsert_rentals(None, v.label_rentals(rows, t), t).select(*FACT_COLUMNS) for rows, t in zip(parts, times)]
-        return reduce(DataFrame.unionByName, facts)
+        rows = v.label_rentals(self.entered(self.chain()), extras=("decided_at",))
+        return apply_anomaly_rules(rows.withColumn("ingestion_ts", F.col("decided_at")).withColumn("is_flagged", F.lit(False)).select(*FACT_COLUMNS))
 
 
 def wait_for_parents(spark: SparkSession, tables_dir: str, work_root: str | None = None) -> WaitingRentals:
     """Take all loads that arrived since the last run over the same tables."""
-    job = WaitingRentals(raw_tables(spark, tables_dir), TableStore(spark, work_root or stable_work_dir(spark, "waiting-rentals-v1", tables_dir)))
+    job = WaitingRentals(raw_tables(spark, tables_dir), LoadStore(spark, work_root or stable_work_dir(spark, "waiting-rentals-v2", tables_dir)))
     job.catch_up()
     return job
 

@@ -3,6 +3,7 @@
 import datetime as dt
 from collections import defaultdict
 from decimal import ROUND_HALF_UP, Decimal
+from pathlib import Path
 
 import pytest
 
@@ -48,6 +49,14 @@ def test_revenue_of_every_load(spark, curated):
     assert sorted(revenue_restatements(spark, tables_dir, root).collect()) == sorted(found)
 
 
+def test_a_rental_is_written_for_its_changes_not_for_every_load(spark, curated):
+    tables_dir, root, curation = curated
+    assert len(curation.chain()) == 18
+    received = sum(curation.raw.raw(feed).count() for feed in ("stations", "bikes", "users", "rentals"))
+    tables = [p.name for p in Path(root).iterdir() if not p.name.startswith("_") and p.name != "revenue_changes"]
+    assert sum(spark.read.parquet(f"{root}/{t}/*").count() for t in tables) < 2 * received
+
+
 def test_merged_fact_holds_nothing_stale(spark, curated, tmp_path):
     tables_dir, _, curation = curated
     store, rentals = TableStore(spark, str(tmp_path)), validated(spark, tables_dir).rentals
