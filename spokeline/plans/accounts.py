@@ -15,7 +15,7 @@ def linked_accounts(users: DataFrame) -> DataFrame:
         F.concat(F.lit("email "), "email"), F.concat(F.lit("phone "), "phone"))).alias("contact"))
     groups = linked_groups(contacts, "user_id", "contact")
     sizes = groups.groupBy("group_id").agg(F.count(F.lit(1)).alias("accounts"))
-    return groups.join(sizes, "group_id").select("user_id", "group_id", "accounts")
+    return groups.join(sizes.hint("merge"), "group_id").select("user_id", "group_id", "accounts")
 
 
 def linked_rider_accounts(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
