@@ -48,6 +48,9 @@ def test_every_load_looks_at_waiting_rentals_again(spark, data_root, tmp_path, t
     assert any(t for _, _, t in found.values()) and not all(t for _, _, t in found.values())
     again = wait_for_parents(spark, tables_dir, str(tmp_path))
     assert len(again.chain()) == again.last_version() and report(again.report()) == found
+    # All loads are taken in one pass, and a waiting rental has no row for loads that change nothing.
+    assert len(again.store.versions("decided")) == 1
+    assert spark.read.parquet(f"{tmp_path}/decided/*").count() < 2 * spark.read.parquet(f"{tables_dir}/raw_rentals.parquet").count()
     # What recovered is in the fact, as is all that never waited; what waits isn't.
     ids = {r[0] for r in again.fact().select("rental_id").collect()}
     every = {r[0] for r in spark.read.parquet(f"{tables_dir}/raw_rentals.parquet").filter("rental_id IS NOT NULL").select("rental_id").collect()}
