@@ -47,6 +47,8 @@ def test_revenue_of_every_load(spark, curated):
     assert {(r.load_time.astimezone(UTC), r.month): tuple(r)[2:] for r in found} == plain_totals(curation)
     assert len(found) == len(plain_totals(curation)) and any(r.repriced_rentals for r in found)
     assert sorted(revenue_restatements(spark, tables_dir, root).collect()) == sorted(found)
+    # The changes of all loads of a run are found in one pass over them.
+    assert curation.store.versions("revenue_changes") == curation.store.versions("commits") == [18]
 
 
 def test_a_rental_is_written_for_its_changes_not_for_every_load(spark, curated):
