@@ -51,6 +51,15 @@ def test_revenue_of_every_load(spark, curated):
     assert curation.store.versions("revenue_changes") == curation.store.versions("commits") == [18]
 
 
+def test_one_commit_holds_the_audit_of_every_load(spark, curated):
+    _, _, curation = curated
+    assert curation.store.versions("commits") == [18]
+    merged = curation.store.history("rentals", 18).filter("merged").select("since", "record.dq_status").collect()
+    expected = {c["batch_load_time"]: [sum(r.since == c["version"] for r in merged), sum(r.since == c["version"] and r.dq_status == "INVALID" for r in merged)]
+                for c in curation.chain()}
+    assert {r.batch_load_time.astimezone(UTC): [r.rows_merged, r.dq_failures] for r in curation.audit().collect()} == expected and len(expected) == 18
+
+
 def test_a_rental_is_written_for_its_changes_not_for_every_load(spark, curated):
     tables_dir, root, curation = curated
     assert len(curation.chain()) == 18
