@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterator
+from itertools import product
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,6 +21,8 @@ from spokeline.plans.reports import daily_flow
 
 SERVICE_FROM = "2025-07-01"
 REACH_M = 3000
+# The first ring in which stations are paired, and the pairs that a task holds at once.
+NEAR_M, PAIRS = 50, 1_000_000
 DAY = 86_400
 
 
@@ -181,35 +185,79 @@ def near_stations(stations_valid: DataFrame, reach_m: int = REACH_M) -> DataFram
     return pairs.select("a", "b", distance.alias("distance_m")).filter(F.col("distance_m") <= reach_m)
 
 
-def _moves(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Bikes that each pair moves, for pairs in order of day and precedence. Only what the
-    stations of the present day still have or need is in memory."""
-    today, left = None, {}
-    for batch in batches:
-        moved = []
-        for day, giver, taker, give, need in zip(batch["day"], batch["from_station_id"], batch["to_station_id"], batch["give"], batch["need"]):
-            if day != today:
-                today, left = day, {}
-            n = min(left.setdefault(giver, give), left.setdefault(taker, need))
-            left[giver] -= n
-            left[taker] -= n
-            moved.append(n)
-        yield batch.assign(bikes=moved).loc[lambda b: b["bikes"] > 0, ["day", "from_station_id", "to_station_id", "bikes", "distance_m"]]
+def _near_pairs(lat: np.ndarray, lon: np.ndarray, givers: np.ndarray, takers: np.ndarray, above: int, upto: int) -> Iterator[np.ndarray]:
+    """Blocks of (metres, giver, taker) for pairs more than `above` and at most `upto` metres
+    apart. Only neighbouring cubes are compared, as in `near_stations`."""
+    place = np.stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)], axis=1)
+    cubes = np.floor(place * (EARTH_RADIUS_M / (max(upto, NEAR_M) + 1))).astype(np.int64) + 2**20
+    key = cubes @ np.array([2**42, 2**21, 1])
+    takers = takers[np.argsort(key[takers], kind="stable")]
+    for x, y in product((-1, 0, 1), repeat=2):
+        cube = key[givers] + x * 2**42 + y * 2**21
+        start = np.searchsorted(key[takers], cube - 1, "left")
+        held = np.searchsorted(key[takers], cube + 1, "right") - start
+        for block in np.split(np.arange(len(givers)), np.flatnonzero(np.diff(np.cumsum(held) // PAIRS)) + 1):
+            n = held[block]
+            a = np.repeat(givers[block], n)
+            b = takers[np.arange(len(a)) + np.repeat(start[block] - np.cumsum(n) + n, n)]
+            h = np.sin((lat[b] - lat[a]) / 2) ** 2 + np.cos(lat[a]) * np.cos(lat[b]) * np.sin((lon[b] - lon[a]) / 2) ** 2
+            metres = np.floor(2 * EARTH_RADIUS_M * np.arcsin(np.minimum(1.0, np.sqrt(h))) + 0.5).astype(np.int64)
+            within = (metres > above) & (metres <= upto)
+            yield np.stack([metres[within], a[within], b[within]])
+
+
+def _day_moves(day: pd.DataFrame, reach_m: int) -> pd.DataFrame:
+    """One day's moves. Pairs are looked for in rings that grow outwards, among the stations that
+    still have or need bikes, so that those served nearby are never paired with the rest."""
+    day = day.sort_values("station_id", ignore_index=True)
+    lat, lon, left, moved = np.radians(day["lat"].to_numpy()), np.radians(day["lon"].to_numpy()), day["net"].to_numpy().copy(), []
+
+    def serve(givers: np.ndarray, above: int, upto: int) -> None:
+        givers, takers = givers[left[givers] > 0], np.flatnonzero(left < 0)
+        if not len(givers) or not len(takers):
+            return
+        found, n = [], 0
+        for block in _near_pairs(lat, lon, givers, takers, above, upto):
+            found.append(block)
+            n += block.shape[1]
+            if n > PAIRS and (upto > above + 1 or len(givers) > 1):  # too many at once: the first of them first
+                if upto > above + 1:
+                    middle = (above + upto) // 2
+                    serve(givers, above, middle)
+                    serve(givers, middle, upto)
+                else:
+                    for half in np.array_split(givers, 2):
+                        serve(half, above, upto)
+                return
+        metres, a, b = np.concatenate(found, axis=1)
+        order = np.lexsort((b, a, metres))
+        for m, giver, taker in zip(metres[order].tolist(), a[order].tolist(), b[order].tolist()):
+            bikes = min(left[giver], -left[taker])
+            if bikes > 0:
+                left[giver] -= bikes
+                left[taker] += bikes
+                moved.append((giver, taker, bikes, m))
+
+    above, upto = -1, min(NEAR_M, reach_m)
+    while above < reach_m:
+        serve(np.arange(len(day)), above, upto)
+        above, upto = upto, min(2 * upto, reach_m)
+    giver, taker, bikes, metres = np.array(moved, np.int64).reshape(-1, 4).T
+    ids = day["station_id"].to_numpy()
+    return pd.DataFrame({"day": day["day"].iloc[0], "from_station_id": ids[giver], "to_station_id": ids[taker], "bikes": bikes, "distance_m": metres})
 
 
 def rebalancing_plan(flow: DataFrame, stations_valid: DataFrame, reach_m: int = REACH_M) -> DataFrame:
     """Bikes to move per day from stations that gained bikes to near ones that lost some.
 
-    The nearest pair is served first, so pairs of one day are taken in order; days are spread
-    over the tasks. Their number depends on the stations, not on the rentals of a day.
+    The nearest pair is served first, so a day's stations are taken together; days are spread
+    over the tasks. A task holds one row for each station of a day, not the pairs of them.
     """
-    near = near_stations(stations_valid, reach_m)
-    givers = flow.filter("net > 0").select("day", F.col("station_id").alias("from_station_id"), F.col("net").alias("give"))
-    takers = flow.filter("net < 0").select("day", F.col("station_id").alias("to_station_id"), (-F.col("net")).alias("need"))
-    pairs = (givers.join(near.select(F.col("a").alias("from_station_id"), F.col("b").alias("to_station_id"), "distance_m"), "from_station_id")
-             .join(takers, ["day", "to_station_id"]))
-    ordered = pairs.repartition("day").sortWithinPartitions("day", "distance_m", "from_station_id", "to_station_id")
-    return ordered.mapInPandas(_moves, "day date, from_station_id string, to_station_id string, bikes bigint, distance_m bigint")
+    placed = (valid_only(stations_valid).select("station_id", station_point(F.col("latitude"), F.col("longitude")).alias("p"))
+              .filter(F.col("p").isNotNull()).select("station_id", "p.lat", "p.lon"))
+    days = flow.filter((F.col("net") != 0) & F.col("day").isNotNull()).select("day", "station_id", "net").join(placed, "station_id")
+    return days.groupBy("day").applyInPandas(lambda day: _day_moves(day, reach_m),
+                                             "day date, from_station_id string, to_station_id string, bikes bigint, distance_m bigint")
 
 
 def station_rebalancing_plan(spark: SparkSession, tables_dir: str, reach_m: int = REACH_M, as_of=AS_OF) -> DataFrame:
