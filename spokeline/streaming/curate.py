@@ -104,18 +104,26 @@ class RentalCuration(LoadByLoad):
             typed = typed.unionByName(kept, allowMissingColumns=True)
         else:
             typed = typed.withColumn("fact", F.lit(None).cast(self._fact_type()))
-        newest = newest_records("rentals", typed).drop("_metadata_filename", "_metadata_file_row_number")
-        checked = with_missing_parents(newest, turns)
-        labelled = v.label_rentals(checked, loads.times[-1], extras=("since", "missing", "fact"))
-        rentals = labelled.select("rental_id", F.struct(*VALID_COLUMNS).alias("record"), (F.size("missing") == 0).alias("valid"), "since",
-                                  F.when(F.col("since") == loads.base, F.col("fact")).alias("fact"))
-        written = self.store.write_version("rentals", merge_loads(rentals, loads), loads.last, replace=True)
+        # Rentals without an id never enter the fact. The few that are the newest at some load go by that load.
+        named = F.col("rental_id").isNotNull()
+        nameless = newest_records("rentals", typed.filter(~named))
+        rows = self.curated(newest_records("rentals", typed.filter(named)), typed.filter(named), "rental_id", turns, loads).unionByName(
+            self.curated(nameless, nameless, "since", turns, loads))
+        written = self.store.write_version("rentals", rows, loads.last, replace=True)
         counts = {r["since"]: r for r in written.filter("merged").groupBy("since").agg(
             F.count(F.lit(1)).alias("rows_merged"), F.count_if(F.col("record.dq_status") == "INVALID").alias("dq_failures")).collect()}
         runtime = int((time.monotonic() - started) * 1000)
         return {n: {"rows_merged": counts[n]["rows_merged"] if n in counts else 0, "dq_failures": counts[n]["dq_failures"] if n in counts else 0,
                     "runtime_ms": runtime} for n in range(loads.base + 1, loads.last + 1)}
 
+    def curated(self, newest: DataFrame, records: DataFrame, key: str, turns: dict[str, DataFrame], loads: Loads) -> DataFrame:
+        """The newest records, checked against their parents and merged into the fact."""
+        checked = with_missing_parents(newest.drop("_metadata_filename", "_metadata_file_row_number"), records, turns, key)
+        labelled = v.label_rentals(checked, loads.times[-1], extras=("since", "missing", "fact"))
+        rentals = labelled.select("rental_id", F.struct(*VALID_COLUMNS).alias("record"), (F.size("missing") == 0).alias("valid"), "since",
+                                  F.when(F.col("since") == loads.base, F.col("fact")).alias("fact"))
+        return merge_loads(rentals, loads)
+
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Rentals have arrived: take every load that isn't complete."""
         self.catch_up()

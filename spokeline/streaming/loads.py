@@ -107,22 +107,28 @@ def validity_turns(feed: str, label, history: DataFrame, loads: Loads) -> DataFr
     return reduce(DataFrame.unionAll, periods).groupBy("_key").agg(F.filter(turns, lambda t: t <= loads.last).alias("_turns"))
 
 
-def with_missing_parents(rentals: DataFrame, turns: dict[str, DataFrame]) -> DataFrame:
+def with_missing_parents(rentals: DataFrame, records: DataFrame, turns: dict[str, DataFrame], key: str = "rental_id") -> DataFrame:
     """Rentals with `missing`: which of USER, BIKE and START_STATION have no valid record.
 
     Each record is repeated, with its own `since`, wherever one of its parents turns valid or
-    invalid while it is the newest.
+    invalid while it is the newest. records: rows that hold every key and parents of `rentals`.
+    Only these ids travel to the parents and back, so whole rentals stay where their key put them.
     """
+    columns = [column for _, column, _ in PARENTS.values()]
+    links = records.select(key, *columns)
     for name, (feed, column, _) in PARENTS.items():
         of_parent = turns[feed].select(F.col("_key").alias(f"_key_{name}"), F.col("_turns").alias(f"_{name}"))
-        rentals = rentals.join(of_parent, F.col(column) == F.col(f"_key_{name}"), "left").drop(f"_key_{name}")
+        links = links.join(of_parent, F.col(column) == F.col(f"_key_{name}"), "left").drop(f"_key_{name}")
+    links = links.groupBy(key).agg(F.collect_set(F.struct(*columns, *[f"_{name}" for name in PARENTS])).alias("_links"))
+    own = lambda link: reduce(Column.__and__, [link[c].eqNullSafe(F.col(c)) for c in columns])
+    rentals = rentals.join(links, key, "left").withColumn("_link", F.get(F.filter("_links", own), F.lit(0)))
     none = F.array().cast("array<int>")
-    every = F.concat(*[F.coalesce(f"_{name}", none) for name in PARENTS])
-    within = F.filter(every, lambda t: (t > F.col("since")) & (F.col("until").isNull() | (t < F.col("until"))))
-    rows = rentals.withColumn("since", F.explode(F.array_distinct(F.concat(F.array("since"), within))))
-    valid = lambda name: F.size(F.filter(F.coalesce(f"_{name}", none), lambda t: t <= F.col("since"))) % 2 == 1
+    of = lambda name: F.coalesce(F.col(f"_link._{name}"), none)
+    within = F.filter(F.concat(*map(of, PARENTS)), lambda t: (t > F.col("since")) & (F.col("until").isNull() | (t < F.col("until"))))
+    rows = rentals.withColumn("_at", F.explode(F.array_distinct(F.concat(F.array("since"), within))))
+    valid = lambda name: F.size(F.filter(of(name), lambda t: t <= F.col("_at"))) % 2 == 1
     return (rows.withColumn("missing", F.array_compact(F.array(*[F.when(~valid(name), F.lit(name)) for name in PARENTS])))
-            .drop("until", *[f"_{name}" for name in PARENTS]))
+            .drop("since", "until", "_links", "_link").withColumnRenamed("_at", "since"))
 
 
 class LoadByLoad:

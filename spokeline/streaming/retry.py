@@ -44,7 +44,7 @@ class WaitingRentals(LoadByLoad):
             waiting = self.store.read_version("decided", loads.before["version"]).filter("NOT entered").withColumn("since", F.lit(loads.base))
             rows = rows.unionByName(waiting.select(rows.columns))
         # A waiting rental may have come again with other parents: its newest record counts.
-        checked = with_missing_parents(newest_records("rentals", rows), turns)
+        checked = with_missing_parents(newest_records("rentals", rows), rows, turns)
         own = Window.partitionBy("rental_id").orderBy("since")
         so_far = own.rowsBetween(Window.unboundedPreceding, 0)
         at = loads.time_of(F.col("since"))

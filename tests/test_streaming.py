@@ -1,12 +1,15 @@
 """The curation stream: progress survives a restart and a replayed batch changes nothing."""
 
+import re
 import tempfile
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from spokeline.plans.curated import FACT_COLUMNS
 from spokeline.sources.raw import RawTables
 from spokeline.streaming.curate import run_curation, start_curation_stream
+from spokeline.streaming.loads import newest_records, with_missing_parents
 
 
 def _copy_tables(spark, src, dst, loads):
@@ -154,3 +157,24 @@ def test_bikes_that_arrive_late_change_the_loads_they_belong_to(spark, data_root
     assert len(late.chain()) == 3 and late.last_version() == 5  # the first load stays
     one_run = run_curation(spark, f"{tmp_path}/whole", f"{tmp_path}/other")
     assert _rows(late.fact()) == _rows(one_run.fact())
+
+
+def test_whole_rentals_are_shuffled_once(spark, capsys):
+    """Only ids travel to the parents, whose tables may be too large to be sent to every task."""
+    rental = "rental_id string, user_id string, bike_id string, start_station_id string, price double, since int"
+    lineage = "_load_timestamp timestamp, _metadata_filename string, _metadata_file_row_number long"
+    rows = [("r1", "u1", "b1", "s1", 2.0, 1, None, "f", 1), ("r1", "u2", "b1", "s1", 3.0, 3, None, "g", 1), ("r2", None, "b1", "s1", 4.0, 1, None, "f", 2)]
+    records = spark.createDataFrame(rows, f"{rental}, {lineage}")
+    turns = {feed: spark.createDataFrame(keys, "_key string, _turns array<int>") for feed, keys in {
+        "users": [("u1", [2]), ("u2", [1, 4])], "bikes": [("b1", [1])], "stations": [("s1", [1])]}.items()}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        checked = with_missing_parents(newest_records("rentals", records), records, turns)
+        latest = checked.withColumn("n", F.row_number().over(Window.partitionBy("rental_id").orderBy(F.desc("since"))))
+        latest.explain("formatted")
+        found = {(r.rental_id, r.since): (r.price, r.missing) for r in latest.collect()}
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    moved = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: \[([^\]]*)\]", capsys.readouterr().out)
+    assert sum("price#" in columns for columns in moved) == 1
+    assert found == {("r1", 1): (2.0, ["USER"]), ("r1", 2): (2.0, []), ("r1", 3): (3.0, []), ("r1", 4): (3.0, ["USER"]), ("r2", 1): (4.0, ["USER"])}
