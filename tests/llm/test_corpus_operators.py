@@ -4,6 +4,7 @@ import hashlib
 import itertools
 import os
 import re
+import tracemalloc
 from collections import Counter
 from pathlib import Path
 
@@ -265,3 +266,15 @@ def test_text_probabilities_do_not_depend_on_partitions(spark, odd):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", partitions)
     assert results[0] == results[1]
+
+
+def test_language_model_holds_each_word_of_a_block_once():
+    """Copies of a text of short words take little more than the numbers of their words."""
+    words = 1501 * 200
+    tracemalloc.start()
+    try:
+        rows = list(pitman_yor._block("b", list(range(200)), ["a b the " * 500] * 200, [True] * 200, 8))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert np.frombuffer(rows[0]["sizes"], np.int64).sum() == words and peak < 65 * words
