@@ -278,3 +278,12 @@ def test_language_model_holds_each_word_of_a_block_once():
     finally:
         tracemalloc.stop()
     assert np.frombuffer(rows[0]["sizes"], np.int64).sum() == words and peak < 65 * words
+
+
+def test_texts_without_digits_are_not_searched_for_contexts(spark, capsys):
+    docs = spark.createDataFrame([(1, "no number stands here"), (2, "her badge: X12 and more"), (3, None)], "doc_id long, text string")
+    found = pii.with_personal_spans(docs, spark.createDataFrame([("badge:",)], "word string"), "spans")
+    found.explain()
+    plan = capsys.readouterr().out
+    assert re.search(r"Filter .*rlike.*\[0-9@\]", plan, re.IGNORECASE)
+    assert {r.doc_id: [tuple(s) for s in r.spans] for r in found.collect()} == {1: [], 2: [("other", 11, 14)], 3: []}
