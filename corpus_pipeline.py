@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokeline.llm import packing, passages, pii, simhash, toxicity
-from spokeline.llm.storage import stored
+from spokeline.llm.storage import small_batches, stored
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -72,6 +72,7 @@ STAGES = [
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All stages over the documents of a table folder."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, tables_dir), "corpus-stage")
+    with small_batches(spark):
+        for _, stage in STAGES:
+            docs = stored(stage(spark, docs, tables_dir), "corpus-stage")
     return docs

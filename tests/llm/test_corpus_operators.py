@@ -9,6 +9,7 @@ from collections import Counter
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -287,3 +288,16 @@ def test_texts_without_digits_are_not_searched_for_contexts(spark, capsys):
     plan = capsys.readouterr().out
     assert re.search(r"Filter .*rlike.*\[0-9@\]", plan, re.IGNORECASE)
     assert {r.doc_id: [tuple(s) for s in r.spans] for r in found.collect()} == {1: [], 2: [("other", 11, 14)], 3: []}
+
+
+def test_pipeline_hands_texts_to_python_in_small_batches(spark, tmp_path, monkeypatch):
+    @F.pandas_udf("long")
+    def held(texts: pd.Series) -> pd.Series:
+        return pd.Series([int(texts.str.len().sum())] * len(texts))
+
+    option = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(option)
+    spark.range(3000, numPartitions=1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("x"), 10_000).alias("text")).write.parquet(f"{tmp_path}/documents.parquet")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("sizes", lambda _, docs, __: docs.select("doc_id", held("text").alias("held")))])
+    sizes = corpus_pipeline.run(spark, str(tmp_path)).agg(F.count("*"), F.max("held")).first()
+    assert sizes[0] == 3000 and sizes[1] < 5_000_000 and spark.conf.get(option) == before
